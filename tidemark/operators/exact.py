@@ -97,7 +97,7 @@ def exact_quantiles(df: DataFrame, time_column: str, freq: str | Frequency,
     )
     within = Window.partitionBy("_part", "bucket_ts", "column_name").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = ranked.join(offsets, ["_part", "bucket_ts", "column_name"]).withColumn(
+    cum = ranged.join(offsets, ["_part", "bucket_ts", "column_name"]).withColumn(
         "_cum", F.col("_offset") + F.sum("c").over(within))
     total = F.col("_total").cast("decimal(38,0)")
 

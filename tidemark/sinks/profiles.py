@@ -68,18 +68,19 @@ def stamp_metadata(df: DataFrame, integration: str = INTEGRATION,
     return df.withColumn("metadata", F.map_concat(others, ours))
 
 
-def pack_profiles(profiles: DataFrame) -> DataFrame:
+def pack_profiles(profiles: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One record per profile key: its metadata and one entry per column, sorted by name.
 
     A profile has one entry per profiled column, so a record's size depends
-    on the table's width, never on its row count.
+    on the table's width, never on its row count.  ``extra_keys`` are kept
+    as further key columns (a request id, say).
     """
     stamped = profiles if "metadata" in profiles.columns else stamp_metadata(profiles)
     entry = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COLUMN_ENTRY.fields])
-    packed = stamped.groupBy(*KEY_COLUMNS).agg(
+    packed = stamped.groupBy(*extra_keys, *KEY_COLUMNS).agg(
         F.first("metadata", ignorenulls=True).alias("metadata"),
         F.sort_array(F.collect_list(entry)).alias("columns"))
-    return packed.select(*[F.col(f.name).cast(f.dataType) for f in PACKED_SCHEMA.fields])
+    return packed.select(*extra_keys, *[F.col(f.name).cast(f.dataType) for f in PACKED_SCHEMA.fields])
 
 
 def unpack_profiles(packed: DataFrame) -> DataFrame:
@@ -88,13 +89,17 @@ def unpack_profiles(packed: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA.fields])
 
 
-def write_profile_files(packed: DataFrame, path: str) -> None:
+def write_profile_files(packed: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write each packed profile as its own Parquet file under ``path``.
 
     Each task writes at most one record per file, so the folder holds exactly
-    one file per profile.  Writing again replaces the folder's files.
+    one file per profile.  Writing again replaces the folder's files, or,
+    with ``partition_by``, only the partitions being written.
     """
-    packed.write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(path)
+    writer = packed.write.mode("overwrite").option("maxRecordsPerFile", 1)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
@@ -103,9 +108,13 @@ def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
         "file_path", F.col("_metadata.file_path"))
 
 
-def publish_profiles(profiles: DataFrame, root: str, org_id: str, dataset_id: str) -> None:
+def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
+                     dataset_id: str | None = None) -> None:
     """Publish profiles to the destination (org_id, dataset_id) under ``root``.
 
+    Without ``org_id`` and ``dataset_id`` the rows' own ``org_id`` and
+    ``dataset_id`` columns name each row's destination.
+
     Rows are stored by destination, frequency, segmentation and bucket;
     only the buckets being written are replaced (dynamic partition
     overwrite), and a stopped write leaves no partial rows visible because
@@ -113,7 +122,8 @@ def publish_profiles(profiles: DataFrame, root: str, org_id: str, dataset_id: st
     """
     stamped = profiles if "metadata" in profiles.columns else stamp_metadata(profiles)
     rows = stamped.select(
-        F.lit(org_id).alias("org_id"), F.lit(dataset_id).alias("dataset_id"),
+        (F.lit(org_id) if org_id is not None else F.col("org_id")).alias("org_id"),
+        (F.lit(dataset_id) if dataset_id is not None else F.col("dataset_id")).alias("dataset_id"),
         *[F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA.fields],
         F.col("metadata"),
         F.when(F.col("segment_name") == "", F.lit(UNSEGMENTED)).otherwise(F.col("segment_name"))
