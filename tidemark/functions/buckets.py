@@ -142,6 +142,19 @@ def time_bucket(col: Column, freq: str | Frequency, data_type: DataType = Timest
     return date_to_instant(_calendar_label(utc_date(col, data_type), f))
 
 
+def bucket_from_parts(day: Column, micros: Column, freq: str | Frequency) -> Column:
+    """Bucket label from a value's UTC date and epoch microseconds, already computed.
+
+    Labelling one value under several frequencies from shared parts keeps
+    the generated code small.
+    """
+    f = freq if isinstance(freq, Frequency) else parse_frequency(freq)
+    width = f.fixed_micros
+    if width is not None:
+        return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+    return date_to_instant(_calendar_label(day, f))
+
+
 def column_type(df, name: str) -> DataType:
     """Declared type of a top-level column of ``df``."""
     return df.schema[name].dataType

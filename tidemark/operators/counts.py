@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.buckets import MICROS_PER_DAY, epoch_micros, time_bucket, utc_date
+from ..functions.buckets import MICROS_PER_DAY, bucket_from_parts, epoch_micros, utc_date
 from ..functions.frequency import parse_frequency
 from .metrics import quote
 from .profile import check_time_column
@@ -21,10 +21,13 @@ def bucket_counts(df: DataFrame, time_column: str, freqs: Sequence[str]) -> Data
     """
     time_type = check_time_column(df, time_column)
     ts = F.col(quote(time_column))
+    parts = df.where(ts.isNotNull()).select(
+        utc_date(ts, time_type).alias("_day"), epoch_micros(ts, time_type).alias("_us"))
     labels = F.array(*[
-        F.struct(F.lit(f).alias("freq"), time_bucket(ts, parse_frequency(f), time_type).alias("bucket_ts"))
+        F.struct(F.lit(f).alias("freq"),
+                 bucket_from_parts(F.col("_day"), F.col("_us"), parse_frequency(f)).alias("bucket_ts"))
         for f in freqs])
-    labelled = df.where(ts.isNotNull()).select(F.inline(labels))
+    labelled = parts.select(F.inline(labels))
     return labelled.groupBy("freq", "bucket_ts").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
