@@ -143,3 +143,15 @@ def test_sketch_state_merges_and_stays_in_bounds(spark, sf001):
         below = sum(1 for s in sizes if s < p50) / len(sizes)
         at_or_below = sum(1 for s in sizes if s <= p50) / len(sizes)
         assert below <= 0.52 and at_or_below >= 0.48
+
+
+def test_profile_plan_is_one_shuffle_with_partial_aggregation(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/news_items.parquet")
+    state = profile_state(items, "timestamp", "Y", "by", columns=["score", "type"], sketches=True)
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_" in plan
+    assert "EvalPython" not in plan
+    # Only the profiled, time and segment columns are read.
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "text" not in read_schema and "loaded_at" not in read_schema
