@@ -45,10 +45,13 @@ def assess(documents: DataFrame, min_words: int = 50, max_repeat: float = 0.5, m
     text = F.coalesce(F.col(text_col), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
-    windows = F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))), lambda w, i: F.struct(
-        F.xxhash64(w, F.get(F.col("_words"), i + 1), F.get(F.col("_words"), i + 2)).alias("hash"), i.alias("place")))
+    hashes = F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))), lambda w, i:
+                         F.xxhash64(w, F.get(F.col("_words"), i + 1), F.get(F.col("_words"), i + 2)))
+    placed = F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+    # Most texts repeat no window, so only the others are sorted.
+    grams = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.sort_array(placed)).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>"))
     lines = F.filter("_lines", lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    found = (documents.withColumn("_words", words).withColumn("_grams", F.sort_array(windows))
+    found = (documents.withColumn("_words", words).withColumn("_hashes", hashes).withColumn("_grams", grams)
              .withColumn("_lines", F.split(text, "\n", -1)).withColumn("_full", lines))
     found = found.withColumns({
         "_repeat": _repeat_words("_words", "_grams").cast("long"),
