@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bits of a document's hash, and how many of them each histogram resolves.
 HASH_BITS, STEP_BITS = 60, 12
@@ -70,8 +72,9 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float], share: float, most: int
                         F.col("end.next").alias("bucket"), F.col("end.upto").alias("upto")))
     nearer = F.when(F.col("upto") - F.col("budget") < F.col("budget") - F.col("below"), 1).otherwise(0)
     cuts = ends.select(F.col("source").alias("_source"), F.shiftleft(F.col("bucket") + nearer, HASH_BITS - bits).alias("cut"))
-    return (aims.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")))
+    plan = aims.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
+    # Stored, its size is known: Spark sends a small plan to all tasks, and splits a hot source if it has to shuffle.
+    return stored(plan.select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")), "mix-plan")
 
 
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
