@@ -129,7 +129,7 @@ def test_sketch_state_merges_and_stays_in_bounds(spark, sf001):
     a, b = chain.randomSplit([0.5, 0.5], seed=3)
     cols = ["size", "fee_rate", "block_hash"]
     merged = merge_states(profile_state(a, "block_timestamp", "Y", columns=cols, sketches=True),
-                          profile_state(b, "block_timestamp", "Y", columns=cols, sketches=True), sketches=True)
+                          profile_state(b, "block_timestamp", "Y", columns=cols, sketches=True))
     got = {(r.bucket_ts, r.column_name): r for r in merged.select(
         "bucket_ts", "column_name", F.hll_sketch_estimate("hll").alias("d"),
         F.call_function("kll_sketch_get_quantile_double", "kll", F.lit(0.5)).alias("p50")).collect()}

@@ -27,15 +27,17 @@ MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN",
 WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
 
 _MULTIPLE = "([1-9][0-9]*)?"
-FREQUENCY_PATTERN = (
-    "^" + _MULTIPLE + "(?:"
+_ALIAS = (
+    _MULTIPLE + "(?:"
     + "(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + ")"
     + "|W-(?:" + "|".join(WEEKDAYS) + ")"
     + "|(?:" + "|".join(sorted(MONTH_ANCHORED_UNITS, key=len, reverse=True)) + ")-(?:"
     + "|".join(MONTHS) + ")"
-    + ")$"
+    + ")"
 )
-_FREQUENCY_RE = re.compile(FREQUENCY_PATTERN)
+# For Spark's regular expressions, where $ would also match before a final line break.
+FREQUENCY_PATTERN = "^" + _ALIAS + r"\z"
+_FREQUENCY_RE = re.compile(_ALIAS)
 _PARSE_RE = re.compile(r"^([1-9][0-9]*)?([A-Za-z]+)(?:-([A-Z]{3}))?$")
 
 # Width in microseconds of the fixed-width units.
@@ -94,14 +96,14 @@ class Frequency:
 
 def is_valid_frequency(alias: str | None) -> bool:
     """True when ``alias`` is an accepted frequency; ``None`` means ``D``."""
-    return alias is None or bool(_FREQUENCY_RE.match(alias))
+    return alias is None or bool(_FREQUENCY_RE.fullmatch(alias))
 
 
 def parse_frequency(alias: str | None) -> Frequency:
     """Parse a frequency alias; ``None`` or empty gives daily buckets."""
     if alias is None or alias == "":
         alias = "D"
-    if not _FREQUENCY_RE.match(alias):
+    if not _FREQUENCY_RE.fullmatch(alias):
         raise ValueError(f"unsupported bucket frequency {alias!r}")
     m = _PARSE_RE.match(alias)
     assert m is not None

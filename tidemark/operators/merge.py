@@ -9,6 +9,7 @@ disjoint parts of the data: merging the same rows twice counts them twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,30 +17,34 @@ from pyspark.sql import functions as F
 
 from ..functions.buckets import time_bucket
 from ..functions.frequency import Frequency, parse_frequency
-from .metrics import STATE_KEY, STATE_SCHEMA, merged_metrics
+from .metrics import STATE_KEY, STATE_SCHEMA, merged_metrics, without_sketches
 
 
 def empty_state(spark: SparkSession) -> DataFrame:
     """A state table with no profiles: the identity of :func:`merge_states`."""
-    return spark.createDataFrame([], STATE_SCHEMA)
+    return without_sketches(spark.createDataFrame([], STATE_SCHEMA))
 
 
-def merge_states(*states: DataFrame, sketches: bool = False) -> DataFrame:
-    """Merge states that share a key into one state per key.
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Merge states that share a key into one state per key; sketches are merged where there are any.
 
-    ``sketches`` must be true when the states carry sketches, so that they
-    are unioned; otherwise sketch columns come out null.
+    States merge first within hashed parts of a key, then over the parts, so
+    no task holds all states of a key into which very many roll up.
     """
     if not states:
         raise ValueError("merge_states needs at least one state")
+    sketches = not all(s.schema["kll"].metadata.get("absent") for s in states)
     union = reduce(lambda a, b: a.unionByName(b), [s.select(*STATE_SCHEMA.names) for s in states])
-    nf = F.col("n_finite")
-    w = Window.partitionBy(*STATE_KEY)
-    weighted = union.withColumn(
-        "_pooled_mean",
-        F.sum(F.when(nf > 0, nf * F.col("mean"))).over(w) / F.sum(F.when(nf > 0, nf)).over(w),
-    )
-    merged = weighted.groupBy(*STATE_KEY).agg(*merged_metrics(sketches))
+    parts = int(union.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("n", "n_null", "mean", "m2", "min", "max"), F.lit(parts))
+    merged = _merged(_merged(union.withColumn("_part", part), [*STATE_KEY, "_part"], sketches), STATE_KEY, sketches)
+    return merged if sketches else without_sketches(merged)
+
+
+def _merged(states: DataFrame, keys: Sequence[str], sketches: bool) -> DataFrame:
+    nf, w = F.col("n_finite"), Window.partitionBy(*keys)
+    pooled = F.sum(F.when(nf > 0, nf * F.col("mean"))).over(w) / F.sum(F.when(nf > 0, nf)).over(w)
+    merged = states.withColumn("_pooled_mean", pooled).groupBy(*keys).agg(*merged_metrics(sketches))
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields])
 
 
@@ -59,8 +64,7 @@ def _nests(src: Frequency, dst: Frequency) -> bool:
     return False
 
 
-def rollup_time(state: DataFrame, freq: str | Frequency, *, sketches: bool = False,
-                source_freq: str | Frequency | None = None) -> DataFrame:
+def rollup_time(state: DataFrame, freq: str | Frequency, *, source_freq: str | Frequency) -> DataFrame:
     """Merge the buckets of a state into coarser ones (days into months, say).
 
     Only nesting buckets roll up: each bucket of the source frequency must lie
@@ -69,17 +73,16 @@ def rollup_time(state: DataFrame, freq: str | Frequency, *, sketches: bool = Fal
     so re-bucketing the label finds the target bucket.
     """
     dst = freq if isinstance(freq, Frequency) else parse_frequency(freq)
-    if source_freq is not None:
-        src = source_freq if isinstance(source_freq, Frequency) else parse_frequency(source_freq)
-        if not _nests(src, dst):
-            raise ValueError(f"buckets of {src.alias!r} do not nest in buckets of {dst.alias!r}")
+    src = source_freq if isinstance(source_freq, Frequency) else parse_frequency(source_freq)
+    if not _nests(src, dst):
+        raise ValueError(f"buckets of {src.alias!r} do not nest in buckets of {dst.alias!r}")
     relabelled = state.withColumn("freq", F.lit(dst.alias)).withColumn(
         "bucket_ts", time_bucket(F.col("bucket_ts"), dst))
-    return merge_states(relabelled, sketches=sketches)
+    return merge_states(relabelled)
 
 
-def rollup_segments(state: DataFrame, *, sketches: bool = False) -> DataFrame:
+def rollup_segments(state: DataFrame) -> DataFrame:
     """Merge all segments of a bucket and column into the unsegmented profile."""
     overall = state.withColumn("segment_name", F.lit("")).withColumn(
         "segment_key", F.array().cast("array<string>"))
-    return merge_states(overall, sketches=sketches)
+    return merge_states(overall)

@@ -21,8 +21,9 @@ other                   time, nested, binary  counts only
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,6 +246,24 @@ def state_struct(plan: ColumnPlan, n: Column, sketches: bool) -> Column:
     )
 
 
+@lru_cache(maxsize=1)
+def _empty_top_items() -> Row:
+    """The frequent-items state of no items, which Spark can only make by aggregating."""
+    return SparkSession.active().range(1).select(F.expr(
+        f"approx_top_k_accumulate(CAST(NULL AS STRING), {TOP_ITEMS_TRACKED}) FILTER (WHERE FALSE)")).first()[0]
+
+
+def _no_top_items() -> Column:
+    row = _empty_top_items()
+    return F.struct(*[F.lit(bytes(row[f.name]) if isinstance(row[f.name], bytearray) else row[f.name])
+                      .cast(f.dataType).alias(f.name) for f in TOP_ITEMS_TYPE])
+
+
+def without_sketches(state: DataFrame) -> DataFrame:
+    """Note in the schema that a state holds no sketches, so that merging it needn't look for any."""
+    return state.withMetadata("kll", {"absent": True})
+
+
 def merged_metrics(sketches: bool) -> list[Column]:
     """Aggregates that merge states of one key into one state.
 
@@ -271,10 +290,10 @@ def merged_metrics(sketches: bool) -> list[Column]:
             .alias("kll"),
             F.expr("CASE WHEN count(hll) > 0 THEN hll_union_agg(hll) FILTER (WHERE hll IS NOT NULL) END")
             .alias("hll"),
-            F.expr("approx_top_k_combine(top_items) FILTER (WHERE top_items IS NOT NULL)").alias("top_items"),
+            F.when(F.count("top_items") > 0, F.call_function(
+                "approx_top_k_combine", F.coalesce(F.col("top_items"), _no_top_items()))).alias("top_items"),
         ]
     else:
-        out += [F.lit(None).cast("binary").alias("kll"), F.lit(None).cast("binary").alias("hll"),
-                F.lit(None).cast(TOP_ITEMS_TYPE).alias("top_items")]
+        out += [F.lit(None).cast(f.dataType).alias(f.name) for f in METRIC_FIELDS if f.name in ("kll", "hll", "top_items")]
     out.append(F.first("metadata", ignorenulls=True).alias("metadata"))
     return out

@@ -27,6 +27,7 @@ from .metrics import (
     quote,
     row_aggregates,
     state_struct,
+    without_sketches,
 )
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def profile_state(
         aggs += row_aggregates(p, sketches)
     wide = keyed.groupBy("_bucket", *[f"_seg{i}" for i in range(len(segs))], *extra).agg(*aggs)
 
-    seg_key = (F.array(*[F.col(f"_seg{i}").cast("string") for i in range(len(segs))])
+    seg_key = (F.array(*[_segment_text(F.col(f"_seg{i}"), df.schema[s].dataType) for i, s in enumerate(segs)])
                if segs else F.array().cast("array<string>"))
     n = F.col("_n")
     long = wide.select(
@@ -127,8 +128,17 @@ def profile_state(
         seg_key.alias("segment_key"),
         F.inline(F.array(*[state_struct(p, n, sketches) for p in plans])),
     )
-    return long.withColumn("metadata", F.create_map().cast("map<string,string>")).select(
+    state = long.withColumn("metadata", F.create_map().cast("map<string,string>")).select(
         *[F.col(fld.name).cast(fld.dataType) for fld in STATE_SCHEMA.fields])
+    return state if sketches else without_sketches(state)
+
+
+def _segment_text(value: Column, kind: T.DataType) -> Column:
+    """A segment value as text; timestamps in UTC, whatever the session's zone."""
+    if isinstance(kind, T.TimestampType):
+        seconds = (F.unix_micros(value) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+        value = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return value.cast("string")
 
 
 def summarize_flat(state: DataFrame, keep_metadata: bool = False) -> DataFrame:

@@ -109,13 +109,14 @@ def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
-                     dataset_id: str | None = None) -> None:
+                     dataset_id: str | None = None, by_bucket: bool = True) -> None:
     """Publish profiles to the destination (org_id, dataset_id) under ``root``.
 
     Without ``org_id`` and ``dataset_id`` the rows' own ``org_id`` and
     ``dataset_id`` columns name each row's destination.
 
-    Rows are stored by destination, frequency, segmentation and bucket;
+    Rows are stored by destination, frequency, segmentation and, unless
+    ``by_bucket`` is false, bucket;
     only the buckets being written are replaced (dynamic partition
     overwrite), and a stopped write leaves no partial rows visible because
     files are committed when the whole job succeeds.
@@ -130,10 +131,11 @@ def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
         .alias("segmentation"),
         F.unix_micros("bucket_ts").alias("bucket"),
     )
-    (rows.repartition(*PARTITION_COLUMNS)
+    parts = [c for c in PARTITION_COLUMNS if by_bucket or c != "bucket"]
+    (rows.hint("rebalance", *parts)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS)
+     .partitionBy(*parts)
      .parquet(root))
 
 

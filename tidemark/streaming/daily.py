@@ -5,21 +5,16 @@ it landed before D 00:00 + ``close_after_hours`` (72 hours: two days after D
 ends); later rows, and rows without an event time, are set aside by
 :func:`quarantine` instead.
 
-The profile is a stateful streaming aggregation keyed by event day (and
-segment).  Its watermark runs on each row's closing time, delayed by the
-same 72 hours, so day D's state is final and evicted once rows of day D + 3
-land, which can only happen after D closed.  Spark's checkpoint keeps offsets
-and state, so a stopped query resumes where it left off without loss or
-double counting.
-
-Published output is an upsert log: each micro-batch writes the days it
-changed into its own ``batch_id`` partition (a replayed batch overwrites its
-partition), and readers take the latest batch's row for each key.
+Whether a row counts depends on that row alone, so no watermark is needed and
+a row dated ahead of its time closes nothing.  Each micro-batch is profiled on
+its own and its mergeable state is stored under its ``batch_id``; a replayed
+batch overwrites its own part, so a restart neither loses nor double counts.
+Readers merge the batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +22,10 @@ from pyspark.sql import types as T
 
 from ..functions.buckets import epoch_micros, time_bucket
 from ..functions.segments import parse_segments
-from ..operators.metrics import STATE_KEY, STATE_SCHEMA, quote
-from ..operators.profile import profile_state
+from ..operators.merge import merge_states
+from ..operators.metrics import STATE_SCHEMA, quote, without_sketches
+from ..operators.profile import profile_state, summarize_flat
+from ..sinks.profiles import publish_profiles, stamp_metadata
 
 CLOSE_AFTER_HOURS = 72
 
@@ -57,45 +54,72 @@ def quarantine(df: DataFrame, time_column: str, loaded_column: str,
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def daily_profile_stream(stream: DataFrame, time_column: str, loaded_column: str,
-                         segments: str | Sequence[str] | None = None,
-                         close_after_hours: int = CLOSE_AFTER_HOURS) -> DataFrame:
-    """A streaming profile state per event day (and segment), for update mode."""
-    rows = on_time(stream, time_column, loaded_column, close_after_hours).withColumn(
-        "_close_at", _close_at(stream, time_column, close_after_hours))
-    watermarked = rows.withWatermark("_close_at", f"{close_after_hours} hours")
-    return profile_state(watermarked, time_column, "D", parse_segments(segments),
-                         columns=stream.columns, group_extra=["_close_at"])
+def log_batches(root: str, time_column: str, loaded_column: str, segments: str | Sequence[str] | None = None,
+                close_after_hours: int = CLOSE_AFTER_HOURS,
+                then: Callable[[SparkSession, DataFrame], None] | None = None):
+    """A ``foreachBatch`` function that keeps mergeable profiles of each batch under ``root``.
 
+    ``state`` gets the batch's own profiles, ``closed`` the final profiles of
+    the days that closed since the batch before.  ``then`` is called with the
+    buckets that the batch changed.
+    """
 
-def upsert_batches(root: str):
-    """A ``foreachBatch`` function that logs each batch's changed profiles under ``root``."""
+    def store(rows: DataFrame, name: str, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{root}/{name}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(root))
+        spark = batch.sparkSession
+        counted = on_time(batch, time_column, loaded_column, close_after_hours)
+        store(profile_state(counted, time_column, "D", parse_segments(segments), columns=batch.columns), "state", batch_id)
+        store(batch.agg(F.max(loaded_column).alias("landed")), "landed", batch_id)
+        landed = spark.read.schema("landed timestamp, batch_id long").parquet(f"{root}/landed")
+        before = F.coalesce(F.max(F.when(F.col("batch_id") < batch_id, F.unix_micros("landed"))), F.lit(-(1 << 62)))
+        since, until = landed.agg(before, F.max(F.when(F.col("batch_id") <= batch_id, F.unix_micros("landed")))).first()
+        log = read_log(spark, root).where(F.col("batch_id") <= batch_id)
+        if until is not None:
+            closes = F.unix_micros("bucket_ts") + close_after_hours * 3_600_000_000
+            store(merge_states(log.where((closes > since) & (closes <= until))), "closed", batch_id)
+        if then is not None:
+            then(spark, log.where(F.col("batch_id") == batch_id).select("bucket_ts").distinct())
 
     return write
 
 
-def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    """The current profile state: for each key, its row from the latest batch."""
+def read_log(spark: SparkSession, root: str, name: str = "state") -> DataFrame:
+    """Profiles as the batches wrote them, with their ``batch_id``."""
     schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(schema).parquet(root)
-    latest = log.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*[
-        F.col(f.name) for f in STATE_SCHEMA.fields if f.name not in STATE_KEY]), "batch_id").alias("_s"))
-    return latest.select(*STATE_KEY, "_s.*")
+    return without_sketches(spark.read.schema(schema).parquet(f"{root}/{name}"))
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The profile state of every day so far, open days included."""
+    return merge_states(read_log(spark, root))
+
+
+def read_closed(spark: SparkSession, root: str) -> DataFrame:
+    """The final profile state of every closed day; each was written once, when it closed."""
+    return read_log(spark, root, "closed").select(*STATE_SCHEMA.names)
+
+
+def publish_changed(root: str, publish_root: str, org_id: str, dataset_id: str):
+    """For :func:`log_batches`: publish the current profiles of the days a batch changed."""
+
+    def publish(spark: SparkSession, changed: DataFrame) -> None:
+        current = merge_states(read_log(spark, root).join(changed, "bucket_ts", "left_semi"))
+        publish_profiles(stamp_metadata(summarize_flat(current, keep_metadata=True)), publish_root, org_id, dataset_id)
+
+    return publish
 
 
 def start_daily_profile(stream: DataFrame, time_column: str, loaded_column: str, root: str,
                         checkpoint: str, segments: str | Sequence[str] | None = None,
-                        available_now: bool = True, close_after_hours: int = CLOSE_AFTER_HOURS):
-    """Start the streaming daily profile, publishing changed days to ``root``."""
-    state = daily_profile_stream(stream, time_column, loaded_column, segments, close_after_hours)
-    writer = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(root)))
+                        available_now: bool = True, close_after_hours: int = CLOSE_AFTER_HOURS,
+                        then: Callable[[SparkSession, DataFrame], None] | None = None):
+    """Start the streaming daily profile, kept under ``root``."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(log_batches(root, time_column, loaded_column, segments, close_after_hours, then)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
