@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.stored import numbered, stored
-from tidemark.llm.tokens import encoder, read_tokenizer
+from tidemark.llm.tokens import Encoder, read_tokenizer
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
@@ -29,10 +29,10 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
     model = read_tokenizer(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.uint32(end_id).astype("<u4").tobytes()
+        encoder, end = Encoder(model), np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             out, size = [], 0
-            for doc, own in zip(batch.column(0).to_pylist(), encoder(model).encode(x.as_py() for x in batch.column(1)), strict=True):
+            for doc, own in zip(batch.column(0).to_pylist(), encoder.encode(x.as_py() for x in batch.column(1)), strict=True):
                 own += end
                 n = len(own) // 4
                 out += [(doc, i, at, min(capacity, n - at), own[4 * at:4 * (at + capacity)])

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import encoder, read_tokenizer
+from tidemark.llm.tokens import Encoder, read_tokenizer
 
 CHUNKS = ("shard int, chunk int, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
           "blocks array<array<binary>>")
@@ -44,7 +44,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str, end_id: in
     model = read_tokenizer(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids = TaskContext.get().partitionId(), encoder(model)
+        shard, ids = TaskContext.get().partitionId(), Encoder(model)
         end, schema = np.uint32(end_id).astype("<u4").tobytes(), CHUNK_ARROW
         held, docs, lengths, size, start, chunk = [], [], [], 0, 0, 0
 

@@ -1,10 +1,12 @@
-"""Token ids of whole texts, with each distinct word encoded once per Python worker."""
+"""Token ids of whole texts, with each distinct word encoded once per task."""
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -15,7 +17,8 @@ CACHED_WORDS = 1_000_000
 #: ASCII punctuation without the apostrophe, which starts contractions.
 PUNCTUATION = string.punctuation.replace("'", "").encode()
 
-_encoders: dict[int, "Encoder"] = {}
+#: Words of letters are encoded in lines of this many.
+LINE_WORDS = 1000
 
 
 def read_tokenizer(path: str) -> str:
@@ -24,20 +27,13 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def encoder(model: str) -> "Encoder":
-    """This worker's encoder for a tokenizer file's text."""
-    key = hash(model)
-    if key not in _encoders:
-        _encoders[key] = Encoder(model)
-    return _encoders[key]
-
-
 class Encoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens added.
 
     Where the tokenizer drops white space, no token reaches over it, so a
     text's ids are those of its words in a row.  Other tokenizers get the
-    whole text.
+    whole text.  Make a new encoder in each task: its word cache then lives as
+    long as the task.
     """
 
     def __init__(self, model: str):
@@ -48,24 +44,41 @@ class Encoder:
         self.words: dict[bytes, bytes] = {}
         apart, joined = self._encode([b"a", b"b"]), self._encode([b"a b", b" a\n\t b\r", b"A b"])
         self.by_word = all(x == b"".join(apart) for x in joined)
+        suffix = json.loads(model)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts], add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of letters, encoded a line at a time and cut where a token ends a word."""
+        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        out = []
+        for line, ids in zip(lines, self._encode([b" ".join(x) for x in lines]), strict=True):
+            ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            # Lower case can split a letter into two tokens' worth; such a line is encoded word by word.
+            out += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(line) else self._encode(line)
+        return out
+
     def _learn(self, words: set[bytes]) -> None:
         """Cache new words.  Letters and the punctuation after them are separate tokens, so they are looked up apart."""
         ends: dict[bytes, tuple[bytes, bytes]] = {}
-        fresh = set()
+        letters, others = set(), set()
         for w in words:
             core = w.rstrip(PUNCTUATION)
-            if core and len(core) < len(w) and core.decode("utf-8", "replace").isalpha():
+            if not core.decode("utf-8", "replace").isalpha():
+                others.add(w)
+                continue
+            letters.add(core)
+            if len(core) < len(w):
                 ends[w] = core, w[len(core):]
-                fresh.update(ends[w])
-            else:
-                fresh.add(w)
-        new = [w for w in fresh if w not in self.words]
-        self.words.update(zip(new, self._encode(new), strict=True))
+                others.add(ends[w][1])
+        for encode, fresh in (self._encode_letters, letters), (self._encode, others):
+            new = list(fresh.difference(self.words))
+            self.words.update(zip(new, encode(new), strict=True))
         for w, (core, end) in ends.items():
             self.words[w] = self.words[core] + self.words[end]
 
@@ -77,7 +90,7 @@ class Encoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         known = self.words
-        self._learn({w for w in set().union(*split) if w not in known})
+        self._learn(set(chain.from_iterable(split)).difference(known))
         return [b"".join(map(known.__getitem__, x)) for x in split]
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
