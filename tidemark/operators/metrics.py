@@ -20,6 +20,7 @@ other                   time, nested, binary  counts only
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -98,6 +99,8 @@ METRIC_FIELDS = [
     T.StructField("hll", T.BinaryType()),
     T.StructField("top_items", TOP_ITEMS_TYPE),
 ]
+#: The metrics that are sketches: quantiles, distinct values, frequent items.
+SKETCHES = ("kll", "hll", "top_items")
 METRIC_NAMES = [f.name for f in METRIC_FIELDS]
 
 STATE_SCHEMA = T.StructType([
@@ -159,7 +162,7 @@ def _distinct_input(col: Column, data_type: T.DataType) -> Column | None:
     return None
 
 
-def row_aggregates(plan: ColumnPlan, sketches: bool) -> list[Column]:
+def row_aggregates(plan: ColumnPlan, sketches: Collection[str]) -> list[Column]:
     """Aggregate expressions over raw rows for one column."""
     c = F.col(quote(plan.name))
     dt = plan.data_type
@@ -179,13 +182,13 @@ def row_aggregates(plan: ColumnPlan, sketches: bool) -> list[Column]:
     if plan.cls == INTEGRAL:
         out += [F.min(c).cast("long").alias(plan.agg_name("int_min")),
                 F.max(c).cast("long").alias(plan.agg_name("int_max"))]
-    if sketches:
-        if is_numeric(dt):
-            out.append(F.call_function("kll_sketch_agg_double", finite_double(c, dt), F.lit(KLL_K))
-                       .alias(plan.agg_name("kll")))
-        hin = _distinct_input(c, dt)
-        if hin is not None:
-            out.append(F.hll_sketch_agg(hin, HLL_LG_K).alias(plan.agg_name("hll")))
+    if "kll" in sketches and is_numeric(dt):
+        out.append(F.call_function("kll_sketch_agg_double", finite_double(c, dt), F.lit(KLL_K))
+                   .alias(plan.agg_name("kll")))
+    hin = _distinct_input(c, dt) if "hll" in sketches else None
+    if hin is not None:
+        out.append(F.hll_sketch_agg(hin, HLL_LG_K).alias(plan.agg_name("hll")))
+    if "top_items" in sketches:
         q = quote(plan.name)
         if plan.cls in (INTEGRAL, BOOLEAN, STRING):
             top = F.expr(f"approx_top_k_accumulate(CAST({q} AS STRING), {TOP_ITEMS_TRACKED}) "
@@ -198,7 +201,7 @@ def row_aggregates(plan: ColumnPlan, sketches: bool) -> list[Column]:
     return out
 
 
-def state_struct(plan: ColumnPlan, n: Column, sketches: bool) -> Column:
+def state_struct(plan: ColumnPlan, n: Column, sketches: Collection[str]) -> Column:
     """One column's state, read from the aggregated row, as a struct."""
 
     def agg(metric: str) -> Column:
@@ -235,10 +238,10 @@ def state_struct(plan: ColumnPlan, n: Column, sketches: bool) -> Column:
         fields.update({"int_min": agg("int_min"), "int_max": agg("int_max")})
     else:
         fields.update({"int_min": F.lit(None), "int_max": F.lit(None)})
-    fields["kll"] = agg("kll") if sketches and is_numeric(dt) else F.lit(None)
-    fields["hll"] = (agg("hll") if sketches and _distinct_input(F.lit(None), dt) is not None
+    fields["kll"] = agg("kll") if "kll" in sketches and is_numeric(dt) else F.lit(None)
+    fields["hll"] = (agg("hll") if "hll" in sketches and _distinct_input(F.lit(None), dt) is not None
                      else F.lit(None))
-    fields["top_items"] = agg("top_items") if sketches else F.lit(None)
+    fields["top_items"] = agg("top_items") if "top_items" in sketches else F.lit(None)
     types = {f.name: f.dataType for f in METRIC_FIELDS}
     return F.struct(
         fields["column_name"].cast("string").alias("column_name"),

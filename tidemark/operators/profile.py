@@ -10,7 +10,7 @@ sends at most one partial row per group to the shuffle.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from ..functions.frequency import Frequency, parse_frequency
 from ..functions.segments import parse_segments, segment_name
 from .metrics import (
     KEY_COLUMNS,
+    OTHER,
+    SKETCHES,
     STATE_SCHEMA,
     ColumnPlan,
     is_float,
@@ -83,7 +85,7 @@ def profile_state(
     segments: str | Sequence[str] | None = None,
     *,
     columns: Sequence[str] | None = None,
-    sketches: bool = False,
+    sketches: bool | Collection[str] = False,
     group_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Mergeable profile state: one row per (bucket, segment, column).
@@ -91,7 +93,8 @@ def profile_state(
     Rows whose time is null are left out; buckets without rows do not appear.
     With two or more segment columns a null segment value fails the query;
     with one, null forms its own segment.  ``sketches`` adds quantile,
-    distinct-count and frequent-item sketches to the exact counts.
+    distinct-count and frequent-item sketches to the exact counts; a list picks
+    some of them (``kll``, ``hll``, ``top_items``).
     ``group_extra`` names further grouping columns that do not appear in the
     output (a streaming watermark column, for instance).
     """
@@ -101,6 +104,7 @@ def profile_state(
     for s in segs:
         if s not in df.columns:
             raise ValueError(f"segment column {s!r} is not in the input")
+    sketches = SKETCHES if sketches is True else tuple(sketches or ())
     names = list(columns) if columns is not None else list(df.columns)
     plans = [ColumnPlan(i, name, df.schema[name].dataType) for i, name in enumerate(names)]
 
@@ -133,6 +137,38 @@ def profile_state(
     return state if sketches else without_sketches(state)
 
 
+def profile_states(df: DataFrame, settings: Sequence[tuple[str, str, str | Sequence[str] | None]]) -> DataFrame:
+    """Profile state for many (time column, frequency, segments), from one scan of ``df``.
+
+    Each setting's rows, told apart by an added ``time_column``, equal those of
+    its own :func:`profile_state`; give each setting once.  Inside a task, a
+    row goes to one group of each setting for which it has a time, and the
+    groups are combined before the one shuffle.
+    """
+    plans = [ColumnPlan(i, name, df.schema[name].dataType) for i, name in enumerate(df.columns)]
+    groups = []
+    for time_column, freq, segments in settings:
+        f, segs = parse_frequency(freq), parse_segments(segments)
+        kinds = [df.schema[s].dataType for s in segs]
+        values = segment_guard(segs, kinds) if len(segs) > 1 else [F.col(quote(s)) for s in segs]
+        time = F.col(quote(time_column))
+        groups.append(F.when(time.isNotNull(), F.struct(
+            F.lit(time_column).alias("time_column"), F.lit(f.alias).alias("freq"),
+            time_bucket(time, f, check_time_column(df, time_column)).alias("bucket_ts"),
+            F.lit(segment_name(segs)).alias("segment_name"),
+            F.array(*[_segment_text(v, k) for v, k in zip(values, kinds)]).cast("array<string>").alias("segment_key"))))
+    # Of nested and time values only their presence counts, so they aren't copied for each setting.
+    slim = [F.when(F.col(quote(p.name)).isNotNull(), F.lit(True)).alias(p.name) if p.cls == OTHER else F.col(quote(p.name))
+            for p in plans]
+    each = df.select(*slim, F.array_compact(F.array(*groups)).alias("_groups")).withColumn("_group", F.explode("_groups"))
+    keys = ["time_column", *KEY_COLUMNS]
+    aggs = [F.count(F.lit(1)).alias("_n")] + [a for p in plans for a in row_aggregates(p, ())]
+    wide = each.groupBy(*[F.col(f"_group.{k}").alias(k) for k in keys]).agg(*aggs)
+    long = wide.select(*keys, F.inline(F.array(*[state_struct(p, F.col("_n"), ()) for p in plans])))
+    state = long.withColumn("metadata", F.create_map().cast("map<string,string>"))
+    return without_sketches(state.select("time_column", *[F.col(x.name).cast(x.dataType) for x in STATE_SCHEMA.fields]))
+
+
 def _segment_text(value: Column, kind: T.DataType) -> Column:
     """A segment value as text; timestamps in UTC, whatever the session's zone."""
     if isinstance(kind, T.TimestampType):
@@ -141,10 +177,10 @@ def _segment_text(value: Column, kind: T.DataType) -> Column:
     return value.cast("string")
 
 
-def summarize_flat(state: DataFrame, keep_metadata: bool = False) -> DataFrame:
-    """Readable profile rows from state: counts, mean, sample stddev, min, max."""
+def summarize_flat(state: DataFrame, keep_metadata: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Readable profile rows from state: counts, mean, sample stddev, min, max; ``extra`` columns stay."""
     nf = F.col("n_finite")
-    extra = [F.col("metadata")] if keep_metadata else []
+    extra = [*extra, *["metadata"] * keep_metadata]
     return state.select(
         *KEY_COLUMNS, "column_name", "n", "n_null", "n_nan", "n_inf", "n_finite",
         F.when(nf > 0, F.col("mean")).alias("mean"),

@@ -20,7 +20,7 @@ from ..operators.metrics import STATE_SCHEMA, without_sketches
 _STORE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("v", T.LongType())])
 
 
-def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
+def versions(spark: SparkSession, store: str) -> dict[int, bool]:
     """The store's versions, and whether each was written to its end."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{store}/v=*")
@@ -29,13 +29,13 @@ def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
     return {int(p.getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
 
 
-def _latest_version(spark: SparkSession, store: str) -> int | None:
-    return max((v for v, whole in _versions(spark, store).items() if whole), default=None)
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    return max((v for v, whole in versions(spark, store).items() if whole), default=None)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The latest complete version of the store (empty when there is none)."""
-    latest = _latest_version(spark, store)
+    latest = latest_version(spark, store)
     if latest is None:
         return empty_state(spark)
     state = (spark.read.schema(_STORE_SCHEMA).parquet(store)
@@ -49,7 +49,7 @@ def upsert_profiles(spark: SparkSession, store: str, new_state: DataFrame) -> Da
     New rows must be disjoint from the rows already profiled in the store
     (for example, rows landed since the last run).
     """
-    version = max(_versions(spark, store), default=-1) + 1
+    version = max(versions(spark, store), default=-1) + 1
     merged = merge_states(read_store(spark, store), new_state)
     merged.write.mode("errorifexists").parquet(f"{store}/v={version}")
     return (spark.read.schema(_STORE_SCHEMA).parquet(store)

@@ -140,8 +140,8 @@ def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
 
 
 def read_published(spark: SparkSession, root: str, org_id: str | None = None,
-                   dataset_id: str | None = None) -> DataFrame:
-    """Published profiles, read with an explicit schema so values round-trip.
+                   dataset_id: str | None = None, keep_metadata: bool = False) -> DataFrame:
+    """Published profiles, read with an explicit schema so values round-trip; their metadata on request.
 
     Partition values are typed by the schema, so segment values like ``'007'``
     stay text and unsegmented rows come back with ``''`` and ``[]``.
@@ -151,4 +151,4 @@ def read_published(spark: SparkSession, root: str, org_id: str | None = None,
         df = df.where(F.col("org_id") == org_id)
     if dataset_id is not None:
         df = df.where(F.col("dataset_id") == dataset_id)
-    return df.select("org_id", "dataset_id", *PROFILE_SCHEMA.names)
+    return df.select("org_id", "dataset_id", *PROFILE_SCHEMA.names, *["metadata"] * keep_metadata)

@@ -22,9 +22,11 @@ from pyspark.sql import types as T
 
 from ..functions.buckets import epoch_micros, time_bucket
 from ..functions.segments import parse_segments
-from ..operators.merge import merge_states
+from ..operators.merge import empty_state, merge_states
 from ..operators.metrics import STATE_SCHEMA, quote, without_sketches
 from ..operators.profile import profile_state, summarize_flat
+from ..plans.incremental import latest_version, versions
+from ..session import cut_lineage
 from ..sinks.profiles import publish_profiles, stamp_metadata
 
 CLOSE_AFTER_HOURS = 72
@@ -113,6 +115,32 @@ def publish_changed(root: str, publish_root: str, org_id: str, dataset_id: str):
     return publish
 
 
+def compact_log(spark: SparkSession, root: str, publish_root: str, org_id: str, dataset_id: str) -> int:
+    """Merge the batches logged since the last compaction and publish the days they changed.
+
+    The merged profiles are kept under ``root/compacted``, so a compaction
+    reads its predecessor's result and the new batches only.  They are stored
+    after publishing: a compaction that was stopped is done again in full.
+    Returns the number of days published, 0 without new batches.
+    """
+    store = f"{root}/compacted"
+    number = latest_version(spark, store)
+    before = empty_state(spark).withColumn("upto", F.lit(-1)) if number is None else without_sketches(
+        spark.read.schema(T.StructType(STATE_SCHEMA.fields + [T.StructField("upto", T.LongType())])).parquet(f"{store}/v={number}"))
+    done = before.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+    fresh = read_log(spark, root).where(F.col("batch_id") > done)
+    last = fresh.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return 0
+    current = cut_lineage(merge_states(before, fresh))
+    changed = fresh.select("bucket_ts").distinct()
+    publish_profiles(stamp_metadata(summarize_flat(current.join(changed, "bucket_ts", "left_semi"), keep_metadata=True)),
+                     publish_root, org_id, dataset_id)
+    version = max(versions(spark, store), default=-1) + 1
+    current.withColumn("upto", F.lit(last).cast("long")).write.parquet(f"{store}/v={version}")
+    return changed.count()
+
+
 def start_daily_profile(stream: DataFrame, time_column: str, loaded_column: str, root: str,
                         checkpoint: str, segments: str | Sequence[str] | None = None,
                         available_now: bool = True, close_after_hours: int = CLOSE_AFTER_HOURS,
