@@ -5,9 +5,10 @@ import os
 
 from tidemark.functions.frequency import is_valid_frequency
 from tidemark.operators.merge import merge_states
-from tidemark.operators.profile import profile_state
+from tidemark.operators.profile import profile, profile_state
 from tidemark.plans.incremental import read_store, upsert_profiles
 from tidemark.plans.job import ProfileJob, run_job
+from tidemark.sinks.profiles import publish_profiles, read_published, replaced_runs
 from tidemark.streaming.daily import read_closed, read_current, start_daily_profile
 
 UTC = dt.timezone.utc
@@ -37,6 +38,22 @@ def test_stopped_upsert_is_passed_over(spark, scratch):
     assert {r.n for r in read_store(spark, scratch + "/s").collect()} == {2}
 
 
+def test_stopped_publish_leaves_the_old_day(spark, scratch):
+    daily = lambda *rows: profile(spark.createDataFrame(rows, "ts timestamp, x long"), "ts", "D")
+    found = lambda: [(r.bucket_ts.day, r.n) for r in read_published(spark, scratch, "o", "d").where("column_name = 'x'").orderBy("bucket_ts").collect()]
+    assert found() == []
+    publish_profiles(daily((_day(0), 1), (_day(1), 1)), scratch, "o", "d")
+    first = os.listdir(scratch)
+    publish_profiles(daily((_day(1), 1), (_day(1), 2)), scratch, "o", "d")
+    second = next(x for x in os.listdir(scratch) if x not in first)
+    assert [n for _, n in found()] == [1, 2] and replaced_runs(spark, scratch) == []
+    os.rename(f"{scratch}/{second}/_SUCCESS", f"{scratch}/{second}/_unfinished")  # as if stopped before its end
+    assert [n for _, n in found()] == [1, 1]
+    publish_profiles(daily((_day(0), 1), (_day(1), 1), (_day(1), 2), (_day(1), 3)), scratch, "o", "d")
+    assert [n for _, n in found()] == [1, 3]
+    assert replaced_runs(spark, scratch) == [f"{scratch}/{x}" for x in first if x.startswith("run=")]
+
+
 def test_days_without_rows_and_two_days_of_files(spark, scratch):
     spark.createDataFrame([(_day(0), 1), (_day(2), 2)], "ts timestamp, x long").write.parquet(scratch + "/t")
     job = lambda today: ProfileJob(mode="offset", table=scratch + "/t", time_column="ts", offset_days=-1, today=today,

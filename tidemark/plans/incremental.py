@@ -16,17 +16,14 @@ from pyspark.sql import types as T
 
 from ..operators.merge import empty_state, merge_states
 from ..operators.metrics import STATE_SCHEMA, without_sketches
+from ..sinks.runs import run_folders
 
 _STORE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("v", T.LongType())])
 
 
 def versions(spark: SparkSession, store: str) -> dict[int, bool]:
     """The store's versions, and whether each was written to its end."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{store}/v=*")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [x.getPath() for x in fs.globStatus(path) or []]
-    return {int(p.getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
+    return {int(v): whole for v, whole in run_folders(spark, store, "v").items()}
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:

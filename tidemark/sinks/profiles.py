@@ -7,18 +7,22 @@
   reverses it exactly.
 * :func:`write_profile_files` writes one file per profile.
 * :func:`publish_profiles` writes an (organisation, dataset) destination as a
-  table partitioned by destination, frequency, segmentation and bucket;
-  re-publishing a bucket replaces it and leaves other buckets alone.
+  table partitioned by run, destination, frequency, segmentation and bucket;
+  re-publishing a bucket replaces it at once and leaves other buckets alone.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import __version__
 from ..operators.metrics import KEY_COLUMNS
+from .runs import run_folders
 
 INTEGRATION = "dataflow"
 
@@ -53,7 +57,8 @@ PUBLISHED_SCHEMA = T.StructType(
     + list(PROFILE_SCHEMA.fields)
     + [T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
        T.StructField("segmentation", T.StringType()),
-       T.StructField("bucket", T.LongType())])
+       T.StructField("bucket", T.LongType()),
+       T.StructField("run", T.StringType())])
 PARTITION_COLUMNS = ("org_id", "dataset_id", "freq", "segmentation", "bucket")
 
 
@@ -115,11 +120,13 @@ def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
     Without ``org_id`` and ``dataset_id`` the rows' own ``org_id`` and
     ``dataset_id`` columns name each row's destination.
 
-    Rows are stored by destination, frequency, segmentation and, unless
-    ``by_bucket`` is false, bucket;
-    only the buckets being written are replaced (dynamic partition
-    overwrite), and a stopped write leaves no partial rows visible because
-    files are committed when the whole job succeeds.
+    Each call writes a run folder of its own.  Readers take every bucket from
+    the latest complete run that has it, so all buckets of a run are replaced
+    at the same moment, others stay, and a stopped run changes nothing.  Runs
+    count in the order in which they started.
+
+    Inside, rows are stored by destination, frequency, segmentation and,
+    unless ``by_bucket`` is false, bucket.  Use one layout for a root.
     """
     stamped = profiles if "metadata" in profiles.columns else stamp_metadata(profiles)
     rows = stamped.select(
@@ -132,11 +139,23 @@ def publish_profiles(profiles: DataFrame, root: str, org_id: str | None = None,
         F.unix_micros("bucket_ts").alias("bucket"),
     )
     parts = [c for c in PARTITION_COLUMNS if by_bucket or c != "bucket"]
-    (rows.hint("rebalance", *parts)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts)
-     .parquet(root))
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{root}/run={run}")
+
+
+def _complete_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of complete runs, those replaced since included."""
+    runs = [f"{root}/run={run}" for run, whole in run_folders(spark, root, "run").items() if whole]
+    if not runs:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return spark.read.schema(PUBLISHED_SCHEMA).option("basePath", root).parquet(*runs)
+
+
+def replaced_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run folders of which no bucket is read any more.  They may be deleted once no earlier reader is at work."""
+    rows = _complete_runs(spark, root)
+    used = rows.groupBy(*PARTITION_COLUMNS).agg(F.max("run").alias("run")).select("run").distinct()
+    return [f"{root}/run={r.run}" for r in rows.select("run").distinct().join(used, "run", "left_anti").orderBy("run").collect()]
 
 
 def read_published(spark: SparkSession, root: str, org_id: str | None = None,
@@ -146,9 +165,12 @@ def read_published(spark: SparkSession, root: str, org_id: str | None = None,
     Partition values are typed by the schema, so segment values like ``'007'``
     stay text and unsegmented rows come back with ``''`` and ``[]``.
     """
-    df = spark.read.schema(PUBLISHED_SCHEMA).parquet(root)
+    df = _complete_runs(spark, root)
     if org_id is not None:
         df = df.where(F.col("org_id") == org_id)
     if dataset_id is not None:
         df = df.where(F.col("dataset_id") == dataset_id)
-    return df.select("org_id", "dataset_id", *PROFILE_SCHEMA.names, *["metadata"] * keep_metadata)
+    keys = [*PARTITION_COLUMNS, "run"]
+    latest = df.groupBy(*PARTITION_COLUMNS).agg(F.max("run")).toDF(*[f"_{c}" for c in keys])
+    return (df.join(latest, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_semi")
+            .select("org_id", "dataset_id", *PROFILE_SCHEMA.names, *["metadata"] * keep_metadata))
