@@ -6,9 +6,10 @@ import os
 from tidemark.functions.frequency import is_valid_frequency
 from tidemark.operators.merge import merge_states
 from tidemark.operators.profile import profile, profile_state
+from tidemark.plans.batch import run_requests
 from tidemark.plans.incremental import read_store, upsert_profiles
 from tidemark.plans.job import ProfileJob, run_job
-from tidemark.sinks.profiles import publish_profiles, read_published, replaced_runs
+from tidemark.sinks.profiles import PROFILE_SCHEMA, publish_profiles, read_published, replaced_runs
 from tidemark.streaming.daily import read_closed, read_current, start_daily_profile
 
 UTC = dt.timezone.utc
@@ -80,3 +81,22 @@ def test_row_dated_ahead_loses_nothing_and_days_close_once(spark, scratch):
 
 def test_alias_must_match_to_its_end():
     assert is_valid_frequency("D") and not is_valid_frequency("D\n")
+
+
+def test_requests_share_scans_and_fail_alone(spark, scratch):
+    rows = spark.createDataFrame([(_day(0), "a", None, 1), (_day(40), "b", "x", 2), (None, "b", "y", 3)],
+                                 "ts timestamp, kind string, tag string, x long")
+    rows.write.parquet(scratch + "/t")
+    job = lambda freq, segments=None, dataset="d", time="ts": ProfileJob(
+        mode="table", table=scratch + "/t", time_column=time, freq=freq, segments=segments, org_id="o", dataset_id=dataset)
+    asked = [(1, job("D")), (2, job("M")), (3, job("D")), (4, job("Y", "kind", "e")), (5, job("Y", "kind, tag", "e")),
+             (6, job("D", "no_such")), (7, job("D", time=None)), (8, job("5X"))]
+    found = {rid: (status, error) for rid, status, error in
+             run_requests(spark, asked, scratch + "/files", scratch + "/out", scratch + "/profiles")}
+    assert {rid for rid, (status, _) in found.items() if status == "ok"} == {1, 2, 3, 4} and len(found) == 8
+    assert all(part in found[rid][1] for rid, part in ((5, "'tag'"), (6, "'no_such'"), (7, "None"), (8, "'5X'")))
+    plain = lambda df: sorted((tuple(r) for r in df.select(*PROFILE_SCHEMA.names).collect()), key=repr)
+    assert plain(read_published(spark, scratch + "/out", "o", "e")) == plain(profile(rows, "ts", "Y", "kind"))
+    assert plain(read_published(spark, scratch + "/out", "o", "d")) == plain(profile(rows, "ts", "D").union(profile(rows, "ts", "M")))
+    for rid, freq in ((1, "D"), (2, "M"), (3, "D")):
+        assert plain(spark.read.parquet(f"{scratch}/files/request_id={rid}")) == plain(profile(rows, "ts", freq))

@@ -58,6 +58,15 @@ def check_time_column(df: DataFrame, time_column: str) -> T.DataType:
     return dt
 
 
+def check_setting(df: DataFrame, time_column: str, segments: Sequence[str]) -> T.DataType:
+    """Declared type of the time column, where ``df`` has it and all segment columns."""
+    kind = check_time_column(df, time_column)
+    for s in segments:
+        if s not in df.columns:
+            raise ValueError(f"segment column {s!r} is not in the input")
+    return kind
+
+
 def segment_guard(cols: Sequence[str], types: Sequence[T.DataType]) -> list[Column]:
     """Segment key expressions that fail the query on a null (or NaN) value.
 
@@ -99,11 +108,8 @@ def profile_state(
     output (a streaming watermark column, for instance).
     """
     f = freq if isinstance(freq, Frequency) else parse_frequency(freq)
-    time_type = check_time_column(df, time_column)
     segs = parse_segments(segments)
-    for s in segs:
-        if s not in df.columns:
-            raise ValueError(f"segment column {s!r} is not in the input")
+    time_type = check_setting(df, time_column, segs)
     sketches = SKETCHES if sketches is True else tuple(sketches or ())
     names = list(columns) if columns is not None else list(df.columns)
     plans = [ColumnPlan(i, name, df.schema[name].dataType) for i, name in enumerate(names)]
@@ -149,12 +155,13 @@ def profile_states(df: DataFrame, settings: Sequence[tuple[str, str, str | Seque
     groups = []
     for time_column, freq, segments in settings:
         f, segs = parse_frequency(freq), parse_segments(segments)
+        time_type = check_setting(df, time_column, segs)
         kinds = [df.schema[s].dataType for s in segs]
         values = segment_guard(segs, kinds) if len(segs) > 1 else [F.col(quote(s)) for s in segs]
         time = F.col(quote(time_column))
         groups.append(F.when(time.isNotNull(), F.struct(
             F.lit(time_column).alias("time_column"), F.lit(f.alias).alias("freq"),
-            time_bucket(time, f, check_time_column(df, time_column)).alias("bucket_ts"),
+            time_bucket(time, f, time_type).alias("bucket_ts"),
             F.lit(segment_name(segs)).alias("segment_name"),
             F.array(*[_segment_text(v, k) for v, k in zip(values, kinds)]).cast("array<string>").alias("segment_key"))))
     # Of nested and time values only their presence counts, so they aren't copied for each setting.
