@@ -90,5 +90,30 @@ def test_repeated_passages_go_and_the_first_stays(spark):
         assert (found[i].text, found[i].n_removed) == (dict(rows)[i], 0)
     assert found[2].text == "other start\nmore\nother end" and found[2].n_removed == 1
     assert found[8].text == "\n\n"
-    assert found[4].text.startswith("first\n") and found[4].n_removed > 3
+    assert (found[4].text, found[4].n_removed) == ("first", 12)
     assert linededup.dedup_lines(docs.where("false")).count() == 0
+
+
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    # Invented lines of 15 words, four to a passage.
+    line = lambda *k: " ".join(f"w{'x'.join(map(str, k))}x{j}" for j in range(15))
+    own = lambda d: [line(d, 100 + j) for j in range(3)]
+    passages = [[line(p, j) for j in range(4)] for p in range(40)]
+    rows = [(p, "\n".join(own(p) + passages[p] + own(1000 + p))) for p in range(40)]
+    rows += [(100 + p, "\n".join(own(100 + p) + passages[p] + own(2000 + p))) for p in range(40)]
+    rows += [(200, "\n".join(passages[3] + passages[5][:2])), (300, "\n".join(["tick", "tock"] * 20))]
+    found = {r.doc_id: r for r in linededup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for p in range(40):
+        assert found[p].n_removed == 0
+        assert found[100 + p].text == "\n".join(own(100 + p) + own(2000 + p))
+    assert (found[200].text, found[200].n_removed) == ("", 6)
+    assert found[300].text == "tick\ntock"
+
+
+def test_runs_cover_all_windows_at_most_twice():
+    rng = random.Random(7)
+    for _ in range(300):
+        found = [(rng.randrange(40), rng.randrange(1, 9), rng.randrange(3), rng.randrange(4)) for _ in range(rng.randrange(1, 30))]
+        lines = [i for a, n, _, _ in linededup.grown(found) for i in range(a, a + n)]
+        assert set(lines) == {i for a, n, _, _ in found for i in range(a, a + n)}
+        assert max(map(lines.count, lines)) <= 2

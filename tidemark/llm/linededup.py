@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -11,69 +13,117 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.stored import stored
 
-#: A chunk ends where the rolling hash of its last lines is a multiple of this.
-DIVISOR = 3
-#: A line of at least this many words is a passage, and a chunk by itself.
-LONG_LINE_WORDS = 20
+#: A line of at least this many words is a passage by itself; so is one of so many bytes, as not all languages put spaces.
+LONG_LINE_WORDS, LONG_LINE_BYTES = 20, 200
+#: Odd, so that it has an inverse among 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
 
 
-def chunks(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """(first line, number of lines, hash) of chunks worth comparing: several lines with text in them, or a long one.
+@cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2**bits powers."""
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
-    Ends depend on the last two lines only, so a passage is cut alike
-    wherever it stands.
+
+def _weight(line: bytes) -> int:
+    """2 for a long line, 1 for another with text in it; a passage has 2 at least."""
+    if not line.strip():
+        return 0
+    return 1 + (line.count(b" ") + 1 >= LONG_LINE_WORDS or len(line) >= LONG_LINE_BYTES)
+
+
+def windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of the shortest passages from each line on, and up to each line.
+
+    A passage is a long line, or several lines with text in them.  Windows depend on their own lines only, and those inside a longer passage
+    cover all of it.  So a passage is repeated as a whole just if its windows
+    are, wherever it stands.
     """
-    first, before, filled, digest = 0, 0, False, xxhash.xxh64()
     lines = text.split(b"\n")
-    for i, line in enumerate(lines):
-        own = xxhash.xxh64_intdigest(line)
-        if line.count(b" ") + 1 >= LONG_LINE_WORDS:
-            if filled and i - first > 1:
-                yield first, i - first, digest.intdigest()
-            yield i, 1, own
-            first, before, filled, digest = i + 1, 0, False, xxhash.xxh64()
-            continue
-        digest.update(own.to_bytes(8, "little"))
-        filled = filled or bool(line.strip())
-        if (before * 31 + own) % (1 << 64) % DIVISOR == 0 and i > first:
-            if filled:
-                yield first, i + 1 - first, digest.intdigest()
-            first, before, filled, digest = i + 1, 0, False, xxhash.xxh64()
+    n = len(lines)
+    weight, sums, at = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.uint64), np.arange(n + 1)
+    np.cumsum(list(map(_weight, lines)), out=weight[1:])
+    own = np.array(list(map(xxhash.xxh64_intdigest, lines)), np.uint64)
+    np.cumsum(own * _powers(BASE, n.bit_length())[:n], out=sums[1:])
+    on = np.searchsorted(weight, weight[:-1] + 2)
+    back = np.searchsorted(weight, weight[1:] - 2, "right") - 1
+    starts, ends = np.concatenate([at[:-1], back]), np.concatenate([on, at[1:]])
+    whole = (starts >= 0) & (ends <= n)
+    starts, ends = np.divmod(np.unique(starts[whole] * (n + 1) + ends[whole]), n + 1)
+    return starts, ends - starts, (sums[ends] - sums[starts]) * _powers(UNBASE, n.bit_length())[starts]
+
+
+def grown(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Windows as (first line, lines, document and first line of the earliest place), joined to whole runs.
+
+    Windows that follow each other in both places become one run.  Of the
+    runs, so many are returned that they cover every line of a window, and
+    none more than twice.
+    """
+    runs: list[list[int]] = []
+    for first, n, doc, kept in sorted(found, key=lambda x: (x[2], x[3] - x[0], x[0])):
+        last = runs[-1] if runs else None
+        if last and last[2:] == [doc, kept - first] and first <= last[1]:
+            last[1] = max(last[1], first + n)
         else:
-            before = own
-    if filled and len(lines) - first > 1:
-        yield first, len(lines) - first, digest.intdigest()
+            runs.append([first, first + n, doc, kept - first])
+    out: list[list[int]] = []
+    for run in sorted(runs, key=lambda x: (x[0], -x[1])):
+        if out and run[1] <= out[-1][1]:
+            continue
+        while len(out) > 1 and run[0] <= out[-2][1]:
+            out.pop()
+        out.append(run)
+    return [(a, b - a, doc, a + shift) for a, b, doc, shift in out]
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ``removed``, the 0-based numbers of lines in chunks that an earlier place already has.
-
-    The first place (smallest id, then line) of each chunk stays.  Hashes only
-    choose candidates; a chunk is removed if its text equals the first one
-    byte for byte.  Documents without such lines, and rows without an id or
-    text, don't occur.  Repeated rows count as one place.
+    """doc_id and ``removed``, the 0-based numbers of lines in passages that an earlier place already has.
+
+    The first place (smallest id, then line) of each passage stays.  Hashes
+    only choose candidates: shared windows grow to the whole repeated run,
+    and that is removed if its text equals the first one byte for byte.  A
+    passage that overlaps its own repetition stays once.  Documents without
+    such lines, and rows without an id or text, don't occur.  Repeated rows
+    count as one place.
     """
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = [windows(x) for x in batch.column(1).to_pylist()]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x[0]) for x in each])
+            first, lines, hashes = (np.concatenate(x) for x in zip(*each, strict=True)) if each else [np.empty(0, np.uint64)] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(first.astype(np.int32)), pa.array(lines.astype(np.int32)),
+                                              pa.array(hashes.view(np.int64))], names=["doc_id", "first", "lines", "hash"])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, a, n, h - (1 << 63)) for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for a, n, h in chunks(text)]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                             names=["doc_id", "first", "lines", "hash"])
+            rows = []
+            for doc, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for a, n, other, b in grown([(x["first"], x["lines"], x["kept_doc"], x["kept_first"]) for x in found]):
+                    rows += (doc, a, n), (other, b, n)
+            columns = zip(*rows, strict=True) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)],
+                                             names=["doc_id", "first", "lines"])
 
     texts = (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
              .where("doc_id is not null and text is not null"))
     each = stored(texts.select("doc_id", F.col("text").cast("binary"))
-                  .mapInArrow(work, "doc_id long, first int, lines int, hash long"), "chunks")
-    twice = each.groupBy("hash").count().where("count > 1").select("hash")
-    marks = each.join(twice, "hash").groupBy("doc_id").agg(F.collect_set(F.struct("first", "lines")).alias("marks"))
+                  .mapInArrow(cut, "doc_id long, first int, lines int, hash long"), "windows")
+    place = F.struct("doc_id", "first")
+    earliest = (each.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+                .select("hash", F.col("kept.doc_id").alias("kept_doc"), F.col("kept.first").alias("kept_first")))
+    later = each.join(earliest, "hash").where("doc_id != kept_doc or first >= kept_first + lines")
+    runs = (later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "lines", "kept_doc", "kept_first")).alias("found"))
+            .mapInArrow(grow, "doc_id long, first int, lines int"))
+    marks = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "lines")).alias("marks"))
     part = lambda m: F.struct(m["first"].alias("first"), m["lines"].alias("lines"),
                               F.array_join(F.slice("_lines", m["first"] + 1, m["lines"]), "\n").alias("text"))
     repeated = stored(texts.join(marks, "doc_id").withColumn("_lines", F.split("text", "\n", -1))
-                      .select("doc_id", F.explode(F.transform("marks", part)).alias("chunk")).select("doc_id", "chunk.*"), "repeated")
-    place = F.struct("doc_id", "first")
+                      .select("doc_id", F.explode(F.transform("marks", part)).alias("run")).select("doc_id", "run.*"), "repeated")
     kept = stored(repeated.groupBy("text").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "kept")
     numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
     return (repeated.join(kept, "text").where(place != F.col("kept"))
@@ -88,7 +138,7 @@ def without_lines(text: Column, removed: Column) -> Column:
 
 
 def dedup_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns, with repeated chunks of lines taken out of the text, and n_removed lines.
+    """All rows and columns, with repeated passages taken out of the text, and n_removed lines.
 
     Rows without an id or text stay as they are; an empty table gives no rows.
     """
