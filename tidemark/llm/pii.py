@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,16 +103,20 @@ def plain(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
 
 
 def disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Identifiers that only show once disguises are undone, as places in ``text``; none overlaps a known one."""
+    """Identifiers that only show in whole once disguises are undone, as places in ``text``.
+
+    None lies within a known one of its kind, but it may hold one that is a
+    part of it.
+    """
     if not (changed := plain(text)):
         return []
     new, starts, ends = changed
-    taken = sorted((a, b) for _, a, b in known)
+    spans = {kind: [(a, b) for k, a, b in known if k == kind] for kind in KINDS}
     found = []
     for kind, a, b in identifiers(new):
         a, b = int(starts[a]), int(ends[b - 1])
-        i = bisect_left(taken, (b, 0))
-        if all(y <= a for _, y in taken[max(0, i - len(KINDS)):i]):
+        i = bisect_right(spans[kind], a, key=lambda x: x[0])
+        if not i or spans[kind][i - 1][1] < b:
             found.append((kind, a, b))
     return found
 
