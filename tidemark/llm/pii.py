@@ -33,14 +33,26 @@ HIDDEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 NUMBER = "(?:" + "|".join(NUMBERS) + ")"
-TOKENS = re.compile(rf"{NUMBER}|plus|dot|point", re.I | re.A)
+TOKENS = re.compile(rf"{NUMBER}|plus|dot|point|(?<=[a-z])\.(?=[a-z])", re.I | re.A)
+BRACKETED = r"[ \t]*+[\[({{<][ \t]*+{}[ \t]*+[\])}}>][ \t]*+".format
+LABEL = "[a-z0-9-]++"
+POINT = rf"(?:\.|{BRACKETED('dot')}|[ \t]++dot[ \t]++)"
+#: A whole address follows, so the "at" before it is none of its parts.
+ADDRESS = (rf"[a-z0-9._%+-]++(?:(?:{BRACKETED('dot')}|[ \t]++dot[ \t]++)[a-z0-9._%+-]++){{0,8}}+"
+           rf"(?:@|{BRACKETED('at')}|[ \t]++at[ \t]++{LABEL}{POINT}[a-z0-9])")
 DISGUISES = re.compile(
     rf"(?P<hidden>[{HIDDEN}]+)"
-    r"|(?P<at>[ \t]*+[\[({<][ \t]*+at[ \t]*+[\])}>][ \t]*+|(?<=[a-z0-9])[ \t]++at[ \t]++(?=[a-z0-9-]++(?:[ \t]++dot[ \t]++[a-z0-9-]++)))"
-    r"|(?P<dot>[ \t]*+[\[({<][ \t]*+dot[ \t]*+[\])}>][ \t]*+|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:plus[ ,-]++)?{NUMBER}(?:[ ,.-]++(?:{NUMBER}|dot|point)){{3,}}\b)", re.I | re.A)
+    rf"|(?P<at>{BRACKETED('at')}|(?<=[a-z0-9])[ \t]++at[ \t]++(?!{ADDRESS})(?=(?:{LABEL}{POINT}){{1,8}}[a-z0-9-]*[a-z]))"
+    rf"|(?P<dot>{BRACKETED('dot')}|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
+    rf"|(?P<digits>(?<![a-z_])(?:plus[ ,-]++)?{NUMBER}(?:(?:[ ,.-]++(?:dot|point))*[ ,.-]++{NUMBER})*(?![a-z_]))", re.I | re.A)
 HINTS = re.compile(rf"[{HIDDEN}{re.escape(''.join(LOOKALIKES))}]")
-SPELLED = re.compile(rf"\b{NUMBER}[ ,.-]++(?:{NUMBER}|dot|point)\b", re.I | re.A)
+AT = re.compile(rf"[\[({{<][ \t]*at[ \t]*[\])}}>]|[ \t]at[ \t]++{LABEL}\.[a-z0-9]", re.I | re.A)
+#: What may stand between two digits of a number.
+BETWEEN = " ().,-"
+SPELLED = re.compile(rf"\b{NUMBER}[ ,.-]++(?:{NUMBER}|dot|point)\b|[0-9][{BETWEEN}]{{0,3}}{NUMBER}(?![a-z_])|(?<![a-z_]){NUMBER}[{BETWEEN}]{{0,3}}[0-9]", re.I | re.A)
+#: Words before "at" and a plain domain that tell where something is, and name no mailbox.
+PLACED = frozenset("us available online found hosted visit look is are was".split())
+PLAIN_HOST = re.compile(rf"{LABEL}\.[a-z0-9]", re.I | re.A)
 
 
 def luhn(digits: str) -> bool:
@@ -69,17 +81,22 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _adjoins_digit(text: str, a: int, b: int) -> bool:
+    before, after = text[max(0, a - 4):a].rstrip(BETWEEN), text[b:b + 4].lstrip(BETWEEN)
+    return bool(DIGIT.match(before[-1:]) or DIGIT.match(after[:1]))
+
+
 def plain(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     """The text with its disguises undone, and where each new character starts and ends in ``text``.
 
     None if there is no disguise.  Look-alike characters are replaced one by
     one; invisible ones go; "at" and "dot" become signs where they are in
-    brackets or stand between parts of an address; runs of at least four
-    spelled digits become digits.
+    brackets or stand between parts of an address; spelled digits become
+    digits next to others, spelled or not.  An "at" after a word like
+    "available" stays if the domain is plain.
     """
     same = text.translate(PLAIN) if HINTS.search(text) else text
-    low = same.lower()
-    if same is text and not ("dot" in low or re.search(r"[\[({<][ \t]*at[ \t]*[\])}>]", low) or SPELLED.search(low)):
+    if same is text and not ("dot" in same.lower() or AT.search(same) or SPELLED.search(same)):
         return None
     out, starts, ends, at = [], [], [], 0
 
@@ -90,10 +107,19 @@ def plain(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
         ends.append(np.arange(a, b) + 1 if whole else np.full(len(new), b))
 
     for m in DISGUISES.finditer(same):
+        if m["digits"]:
+            tokens = list(TOKENS.finditer(same, *m.span()))
+            if len(tokens) == 1 and not _adjoins_digit(same, *m.span()):
+                continue
+            if sum(x[0] == "." for x in tokens) > 3:  # more than an IP address has
+                tokens = [x for x in tokens if x[0] != "."]
+        elif m["at"] and m["at"].strip().lower() == "at" and PLAIN_HOST.match(same, m.end()):
+            if same[max(0, m.start() - 12):m.start()].lower().split()[-1] in PLACED:
+                continue
         put(same[at:m.start()], at, m.start())
         at = m.end()
         if m["digits"]:
-            for x in TOKENS.finditer(same, *m.span()):
+            for x in tokens:
                 put(NUMBERS.get(x[0].lower(), "+" if x[0].lower() == "plus" else "."), *x.span())
         elif not m["hidden"]:
             put("@" if m["at"] else ".", *m.span())
