@@ -36,6 +36,17 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.assess(docs.where("false")).count() == 0
 
 
+def test_menus_go_and_short_lines_stay(spark):
+    # Invented page texts.
+    good = " ".join(f"word{i}" for i in range(60)) + "."
+    menus = ["Home News Shop Login", "Home » News » Shop", "home | news | shop", "Home\nNews\nAbout us\n\nLog in", "***", "Buy!!! Now!!!", "a | b | c"]
+    clean = ["Why?", "Are you?", "# Results", "What?!", "The Rise of Modern Physics", "Introduction", "two eggs\nsalt\nflour\nmilk", "Yes.\nNo.\nMaybe."]
+    docs = spark.createDataFrame([(i, f"{good}\n{x}\n{good}") for i, x in enumerate(menus + clean)], "doc_id long, text string")
+    found = {r.doc_id: r for r in quality.assess(docs).collect()}
+    for i, x in enumerate(menus + clean):
+        assert found[i].clean_text.replace("\n\n", "\n") == (f"{good}\n{good}" if x in menus else f"{good}\n{x}\n{good}"), x
+
+
 def _targets(sizes, weights, share, most):
     """Reshare what a source cannot take until none is above its limit."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)

@@ -15,11 +15,35 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy polic
                r"|accept (all )?cookies|click here|skip to (main )?content|enable javascript)\b")
 
 
+#: A short line that may be an entry of a menu: up to three words, the first with a capital, and no sentence end.
+ENTRY = r"^\s*\p{Lu}[^\s.!?:;,]*(?:\s[^\s.!?:;,]+){0,2}\s*$"
+#: What a line of titles doesn't have: a word without a capital, or punctuation.
+NO_TITLES = r"(?:^|\s)[^\s\p{Lu}|»›>·•→]|[.!?:;,]"
+BETWEEN_ENTRIES = r"\s[|»›>·•→]\s.*\s[|»›>·•→]\s"
+SENTENCE_END = r"[.!?…。！？][\"'”’»)]*\s*$"
+
+
 def _good_line(line: Column) -> Column:
-    """Punctuation and navigation: fewer marks than a third of the words.  Boilerplate: no such phrase in a line of under 200 characters."""
+    """Whether a line passes the rules that need no other line.
+
+    Punctuation: fewer marks than a third of the words; a line of one or two
+    words may have two, but not marks alone.  Navigation: no row of four or
+    more titles, and no entries between separators, unless a sentence ends
+    there.  Boilerplate: no such phrase in a line of under 200 characters.
+    """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     marks = F.length(F.regexp_replace(line, MARKS, ""))
-    return (marks * 3 <= words) & ~((F.length(line) < 200) & line.rlike(BOILERPLATE))
+    dense = F.when(words > 2, marks * 3 > words).otherwise((marks > 2) | ((marks > 0) & ~line.rlike(r"[\p{L}\p{N}]")))
+    titles = (words > 3) & ~line.rlike(NO_TITLES) & line.rlike(r"\p{Ll}")
+    menu = titles | (line.rlike(BETWEEN_ENTRIES) & ~line.rlike(SENTENCE_END))
+    return ~dense & ~menu & ~((F.length(line) < 200) & line.rlike(BOILERPLATE))
+
+
+def _menu_lines(full: str) -> Column:
+    """Numbers of the lines in runs of three or more entries, from (number, entry) of all lines with text."""
+    entry = lambda i: F.coalesce(F.get(F.col(full), i)["entry"], F.lit(False))
+    run = lambda x, i: x["entry"] & ((entry(i - 1) & (entry(i - 2) | entry(i + 1))) | (entry(i + 1) & entry(i + 2)))
+    return F.transform(F.filter(full, run), lambda x: x["number"])
 
 
 def _repeat_words(words: str, grams: str) -> Column:
@@ -53,9 +77,15 @@ def assess(documents: DataFrame, min_words: int = 50, max_repeat: float = 0.5, m
     lines = F.filter("_lines", lambda x: F.btrim(x, F.lit(SPACES)) != "")
     found = (documents.withColumn("_words", words).withColumn("_hashes", hashes).withColumn("_grams", grams)
              .withColumn("_lines", F.split(text, "\n", -1)).withColumn("_full", lines))
+    numbered = F.transform("_lines", lambda x, i: F.struct(i.alias("number"), x.rlike(ENTRY).alias("entry"), (F.btrim(x, F.lit(SPACES)) != "").alias("full")))
+    found = found.withColumn("_entries", F.filter(numbered, lambda x: x["full"]))
     found = found.withColumns({
         "_repeat": _repeat_words("_words", "_grams").cast("long"),
-        "_clean": F.array_join(F.filter("_lines", _good_line), "\n")})
+        "_menu": _menu_lines("_entries")})
+    # Most texts have no menu.
+    rest = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_menu"), lambda i: F.get(F.col("_lines"), i))
+    found = found.withColumn("_rest", F.when(F.size("_menu") > 0, rest).otherwise(F.col("_lines")))
+    found = found.withColumn("_clean", F.array_join(F.filter("_rest", _good_line), "\n"))
     failed = (F.size("_words") < min_words) | (F.col("_repeat") > max_repeat * F.size("_words"))
     kept = ~failed & (F.length(text) - F.length("_clean") <= max_lost * F.length(text))
     measures = {
