@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.stored import stored
 
+log = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -51,6 +54,7 @@ class Network:
         self.weights = rng.normal(0, 0.3, 2 * FILTERS).astype(np.float32)
         self.shift = np.zeros(1, np.float32)
         self.threshold = 1.0
+        self.precision: float | None = None
 
     def _pooled(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The highest answers and their places, for the context and the candidate."""
@@ -91,7 +95,8 @@ def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int
     context.  Ordinary compound names are drawn from the contexts' words as
     further counterexamples.  A quarter is held out: on it the scores are
     calibrated, and the threshold is the highest one that still finds
-    ``recall`` of the secrets, 0.5 at least.
+    ``recall`` of the secrets, however low.  The precision it has there is
+    kept with the network and logged.
     """
     if len(secret) < 16:
         return None
@@ -131,8 +136,11 @@ def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int
         slope = odds.T @ (q - y[held]) + 0.1 * (fit - [1, 0])
         fit -= np.linalg.solve((odds * (q * (1 - q))[:, None]).T @ odds + 0.1 * np.eye(2), slope)
     net.weights, net.shift = net.weights * fit[0], net.shift * fit[0] + fit[1]
-    sure = np.sort(net.scores(x[held][y[held] == 1]))
-    net.threshold = max(0.5, float(sure[int((1 - recall) * len(sure))]) if len(sure) else 0.5)
+    scores = net.scores(x[held])
+    sure = np.sort(scores[y[held] == 1])
+    net.threshold = float(sure[int((1 - recall) * len(sure))]) if len(sure) else 0.5
+    net.precision = float(y[held][scores >= net.threshold].mean()) if len(sure) else None
+    log.info("secrets are reported from a score of %.3f on; held-out precision: %s", net.threshold, net.precision)
     return net
 
 
