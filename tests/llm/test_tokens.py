@@ -31,6 +31,23 @@ def test_word_by_word_ids_equal_whole_text_ids(path, expected):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
 
 
+def test_random_words_of_many_scripts_get_the_tokenizers_ids(path):
+    rng = np.random.default_rng(7)
+    scripts = [(0x21, 0x7F), (0xC0, 0x180), (0x130, 0x132), (0x300, 0x340), (0x391, 0x3CA), (0x410, 0x450), (0x5D0, 0x5EB), (0x621, 0x64B),
+               (0x905, 0x93A), (0xE01, 0xE31), (0x1E00, 0x1F00), (0x3041, 0x3097), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB00, 0xFB07), (0xFF21, 0xFF5B)]
+    ends = [".", ",", "!", "...", "'s", ")", "", "", " - ", "\u0307."]
+
+    def word():
+        a, b = scripts[rng.integers(len(scripts))]
+        return "".join(map(chr, rng.integers(a, b, rng.integers(1, 8)))) + ends[rng.integers(len(ends))]
+
+    texts = [" ".join(word() for _ in range(40)) for _ in range(300)] + ["ANKARA BELED\u0130YES\u0130.", "\u0130, \u0130! (\u0130)"]
+    t = Tokenizer.from_file(path)
+    found = tokens.Encoder(tokens.read_tokenizer(path)).encode(x.encode() for x in texts)
+    for x, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == t.encode(x, add_special_tokens=False).ids, x
+
+
 def test_tokenizer_that_keeps_spaces_gets_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     e = tokens.Encoder(tokens.read_tokenizer(path))

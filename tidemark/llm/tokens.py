@@ -63,13 +63,23 @@ class Encoder:
             out += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(line) else self._encode(line)
         return out
 
+    def _ends_in_letter(self, word: str) -> bool:
+        """Whether a word is all letters and its last sign is one as the tokenizer sees it.
+
+        Lower case turns a Turkish capital I with a dot into a letter and a
+        combining dot, which the tokenizer joins to punctuation after it.
+        """
+        if word.isascii() or not word.isalpha() or self.tokenizer.normalizer is None:
+            return word.isalpha()
+        return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
+
     def _learn(self, words: set[bytes]) -> None:
         """Cache new words.  Letters and the punctuation after them are separate tokens, so they are looked up apart."""
         ends: dict[bytes, tuple[bytes, bytes]] = {}
         letters, others = set(), set()
         for w in words:
             core = w.rstrip(PUNCTUATION)
-            if not core.decode("utf-8", "replace").isalpha():
+            if not self._ends_in_letter(core.decode("utf-8", "replace")):
                 others.add(w)
                 continue
             letters.add(core)
