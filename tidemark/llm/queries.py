@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import linededup, mixing, packing, pii, quality, secretscan, shards, simhash, tokenfile, topk
+from tidemark.llm import linededup, mixing, packing, pii, quality, secretscan, shards, simhash, tokenfile, topk, toxicity
 from tidemark.llm.stored import stored
 from tidemark.session import run_folder
 
@@ -111,3 +111,11 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     every = _ordered(F.concat("found", "learned"), lambda x: x["start"].alias("start"), place)
     return secretscan.scan_secrets(documents(spark, data_dir)).select(
         "doc_id", *_counts("found", secretscan.KINDS), F.sha2(_joined(F.col("found")), 256).alias("base_sha256"), _joined(every).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of four documents in five; the fifth is for checking."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
