@@ -37,7 +37,7 @@ def test_unseen_misspellings_are_found(model):
 
 
 def test_odd_rows_get_a_score(spark, model):
-    odd = [(1, None, "x"), (2, "", "x"), (3, " \n\t.. ", "x"), (None, "blorgheads", "x"), (4, "blorgheads " * 50_000, "x"), (4, "blorgheads " * 50_000, "x"), (5, "y" * 200_000, None)]
+    odd = [(1, None, "x"), (2, "", "x"), (3, " \n\t.. ", "x"), (None, "grumbletoad", "x"), (4, "grumbletoad " * 50_000, "x"), (4, "grumbletoad " * 50_000, "x"), (5, "y" * 200_000, None)]
     rows = toxicity.score(spark.createDataFrame(odd, "doc_id long, text string, score string"), model).collect()
     assert len(rows) == len(odd) and all(0 <= r.score <= 1 for r in rows)
     empty = {r.score for r in rows if r.doc_id in (1, 2, 3)}
