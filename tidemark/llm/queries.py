@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import linededup, mixing, packing, pii, quality, secretscan, shards, simhash, tokenfile, topk, toxicity
+from tidemark.llm import linededup, mixing, packing, phrases, pii, quality, secretscan, shards, simhash, tokenfile, topk, toxicity
 from tidemark.llm.stored import stored
 from tidemark.session import run_folder
 
@@ -119,3 +119,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     found = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most cohesive phrases of each language."""
+    return phrases.collocations(documents(spark, data_dir))
