@@ -26,6 +26,9 @@ from tidemark.llm.stored import spread, stored
 BLOCK_BYTES = 16 << 20
 #: Texts are split into words in slices of this many bytes, which bounds the lists in memory.
 SLICE_BYTES = 1 << 20
+#: A block's number and a count share 64 bits: the count has the lower ones.  Block numbers start anew with each
+#: task, this many bits further on; two blocks of one number would be counted together, with the same result.
+COUNT_BITS, TASK_BITS = 31, 12
 NO_LANG = "und"
 #: A byte that UTF-8 never has; it stands where a piece of text ends.
 END = b"\xff"
@@ -72,7 +75,7 @@ def _by_lang(langs: list[str], texts: list[bytes | None]) -> Iterator[tuple[str,
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds a block number, which changes after every ``BLOCK_BYTES`` of text."""
-    block, size = TaskContext.get().partitionId() << 32, 0
+    block, size = TaskContext.get().partitionId() << TASK_BITS, 0
     for batch in batches:
         blocks = []
         for n in batch.column(1).cast(pa.large_binary()).to_pylist():
@@ -84,13 +87,13 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair of words occurs in each block."""
+    """How often each pair of words occurs in each block: ``seen`` holds the block and the count."""
 
     def counted(block: int, langs: list[str], texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
         for lang, words, names in _by_lang(langs, texts):
             pairs, n = np.unique(_pairs(lang, words, names), return_counts=True)
             keep = pairs != 0
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(keep.sum(), block)), pa.array(pairs[keep]), pa.array(n[keep])], names=["block", "pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[keep]), pa.array((block << COUNT_BITS) + n[keep])], names=["pair", "seen"])
 
     held, langs, texts = None, [], []
     for batch in batches:
@@ -196,9 +199,11 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.col("text").cast("binary").alias("text"))
     blocks = stored(texts.mapInArrow(_in_blocks, "block long, lang string, text binary"), "blocks")
-    pairs = blocks.mapInArrow(_count_pairs, "block long, pair long, n long").repartition(spread(documents), "pair")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair")
-    known = pairs.select("block", "pair").join(frequent.hint("shuffle_hash"), "pair")
+    # Both uses need the same two columns, so that Spark shuffles the pairs once.
+    pairs = blocks.mapInArrow(_count_pairs, "pair long, seen long").repartition(spread(documents), "pair")
+    n = F.sum(F.col("seen").bitwiseAND((1 << COUNT_BITS) - 1))
+    frequent = pairs.groupBy("pair").agg(n.alias("n")).where(F.col("n") >= least).select("pair")
+    known = pairs.join(frequent.hint("shuffle_hash"), "pair").select("pair", F.shiftright("seen", COUNT_BITS).alias("block"))
     counted = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _count_phrases(longest), "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
@@ -221,8 +226,11 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     counts = stored(frequent_phrases(documents, least, longest), "phrase-counts")
     right = _stream(counts, backwards=True).toDF("lang", "phrase", "last_parts", "extended_left")
     met = _stream(counts, backwards=False).join(right.hint("merge"), ["lang", "phrase"])
-    total = counts.where("size = 0").select("lang", F.col("n").alias("total"))
-    found = met.join(counts.where("size > 1").withColumnRenamed("n", "a").hint("merge"), ["lang", "phrase"]).join(total, "lang")
+    # One language may have most phrases, so they meet its total in many parts.
+    parts = spread(documents)
+    total = counts.where("size = 0").select("lang", F.col("n").alias("total"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    found = (met.join(counts.where("size > 1").withColumnRenamed("n", "a").hint("merge"), ["lang", "phrase"])
+             .withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)).cast("int")).join(total, ["lang", "part"]))
     found = found.where(100 * F.greatest("extended", "extended_left") < covered * F.col("a"))
     # Products of three counts may pass 64 bits; decimals of 38 digits hold them.
     cut = F.expr("""array_min(transform(sequence(1, size - 1), k -> struct(
