@@ -67,12 +67,12 @@ def date_to_instant(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86_400))
 
 
-def _month_number(day: Column) -> Column:
+def month_number(day: Column) -> Column:
     """Months since January 1970."""
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
-def _date_of_month_number(ms: Column, dom: Column | int) -> Column:
+def _date_ofmonth_number(ms: Column, dom: Column | int) -> Column:
     year = floor_div(ms, 12) + 1970
     month = F.pmod(ms, F.lit(12)) + 1
     return F.make_date(year.cast("int"), month.cast("int"), F.lit(dom) if isinstance(dom, int) else dom)
@@ -93,29 +93,29 @@ def _calendar_label(day: Column, freq: Frequency) -> Column:
     if kind in ("month_end", "quarter_end", "year_end"):
         width = freq.months_per_bucket
         anchor = 12 if kind == "month_end" else freq.anchor
-        ms = _month_number(day)
+        ms = month_number(day)
         end = ms + F.pmod(F.lit(anchor - 1) - ms, F.lit(width))
-        return F.last_day(_date_of_month_number(end, 1))
+        return F.last_day(_date_ofmonth_number(end, 1))
     if kind in ("month_start", "quarter_start", "year_start"):
         width = freq.months_per_bucket
         anchor = 1 if kind == "month_start" else freq.anchor
-        ms = _month_number(day)
+        ms = month_number(day)
         start = ms - F.pmod(ms - F.lit(anchor - 1), F.lit(width))
-        return _date_of_month_number(start, 1)
+        return _date_ofmonth_number(start, 1)
     if kind == "semi_month_start":
-        idx = 2 * _month_number(day) + F.when(F.dayofmonth(day) >= 15, 1).otherwise(0)
+        idx = 2 * month_number(day) + F.when(F.dayofmonth(day) >= 15, 1).otherwise(0)
         idx = idx - F.pmod(idx, F.lit(k))
         ms = floor_div(idx, 2)
-        return _date_of_month_number(ms, F.when(F.pmod(idx, F.lit(2)) == 0, 1).otherwise(15))
+        return _date_ofmonth_number(ms, F.when(F.pmod(idx, F.lit(2)) == 0, 1).otherwise(15))
     if kind == "semi_month_end":
-        ms = _month_number(day)
+        ms = month_number(day)
         idx = (F.when(day == F.last_day(day), 2 * ms + 1)
                .when(F.dayofmonth(day) >= 15, 2 * ms)
                .otherwise(2 * ms - 1))
         idx = idx - F.pmod(idx, F.lit(k))
         ms2 = floor_div(idx, 2)
-        return F.when(F.pmod(idx, F.lit(2)) == 0, _date_of_month_number(ms2, 15)).otherwise(
-            F.last_day(_date_of_month_number(ms2, 1)))
+        return F.when(F.pmod(idx, F.lit(2)) == 0, _date_ofmonth_number(ms2, 15)).otherwise(
+            F.last_day(_date_ofmonth_number(ms2, 1)))
     if kind == "business_day":
         weekday = F.weekday(day)
         if k == 1:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.buckets import time_bucket
@@ -26,21 +26,30 @@ def empty_state(spark: SparkSession) -> DataFrame:
 
 
 def merge_states(*states: DataFrame) -> DataFrame:
-    """Merge states that share a key into one state per key; sketches are merged where there are any.
-
-    States merge first within hashed parts of a key, then over the parts, so
-    no task holds all states of a key into which very many roll up.
-    """
+    """Merge states that share a key into one state per key; sketches are merged where there are any."""
     if not states:
         raise ValueError("merge_states needs at least one state")
-    sketches = not all(s.schema["kll"].metadata.get("absent") for s in states)
     union = reduce(lambda a, b: a.unionByName(b), [s.select(*STATE_SCHEMA.names) for s in states])
-    parts = int(union.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("n", "n_null", "mean", "m2", "min", "max"), F.lit(parts))
-    merged = _merged(_merged(union.withColumn("_part", part), [*STATE_KEY, "_part"], sketches), STATE_KEY, sketches)
+    return _merge_in_parts(union.withColumn("_part", _part(union, "n", "n_null", "mean", "m2", "min", "max")),
+                           not all(s.schema["kll"].metadata.get("absent") for s in states))
+
+
+def _part(state: DataFrame, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _merge_in_parts(states: DataFrame, sketches: bool) -> DataFrame:
+    """Merge within each ``_part`` of a key, then over the parts, so that no task holds all states of a key into which very many roll up."""
+    merged = _merged(_merged(states, [*STATE_KEY, "_part"], sketches), STATE_KEY, sketches)
     return merged if sketches else without_sketches(merged)
 
 
+def _roll_up(state: DataFrame, **labels: Column) -> DataFrame:
+    """Merge the states that get the same key from new ``labels``.  Their old keys deal them into parts."""
+    parted = state.withColumn("_part", _part(state, "bucket_ts", "segment_key"))
+    return _merge_in_parts(parted.withColumns(labels), not state.schema["kll"].metadata.get("absent"))
+
+
 def _merged(states: DataFrame, keys: Sequence[str], sketches: bool) -> DataFrame:
     nf, w = F.col("n_finite"), Window.partitionBy(*keys)
     pooled = F.sum(F.when(nf > 0, nf * F.col("mean"))).over(w) / F.sum(F.when(nf > 0, nf)).over(w)
@@ -64,6 +73,14 @@ def _nests(src: Frequency, dst: Frequency) -> bool:
     return False
 
 
+def check_nesting(source: str | Frequency, target: str | Frequency) -> Frequency:
+    """The target frequency, if all buckets of the source lie wholly inside its own."""
+    src, dst = (f if isinstance(f, Frequency) else parse_frequency(f) for f in (source, target))
+    if not _nests(src, dst):
+        raise ValueError(f"buckets of {src.alias!r} do not nest in buckets of {dst.alias!r}")
+    return dst
+
+
 def rollup_time(state: DataFrame, freq: str | Frequency, *, source_freq: str | Frequency) -> DataFrame:
     """Merge the buckets of a state into coarser ones (days into months, say).
 
@@ -72,17 +89,10 @@ def rollup_time(state: DataFrame, freq: str | Frequency, *, source_freq: str | F
     weeks into months).  A source bucket's label lies inside its own period,
     so re-bucketing the label finds the target bucket.
     """
-    dst = freq if isinstance(freq, Frequency) else parse_frequency(freq)
-    src = source_freq if isinstance(source_freq, Frequency) else parse_frequency(source_freq)
-    if not _nests(src, dst):
-        raise ValueError(f"buckets of {src.alias!r} do not nest in buckets of {dst.alias!r}")
-    relabelled = state.withColumn("freq", F.lit(dst.alias)).withColumn(
-        "bucket_ts", time_bucket(F.col("bucket_ts"), dst))
-    return merge_states(relabelled)
+    dst = check_nesting(source_freq, freq)
+    return _roll_up(state, freq=F.lit(dst.alias), bucket_ts=time_bucket(F.col("bucket_ts"), dst))
 
 
 def rollup_segments(state: DataFrame) -> DataFrame:
     """Merge all segments of a bucket and column into the unsegmented profile."""
-    overall = state.withColumn("segment_name", F.lit("")).withColumn(
-        "segment_key", F.array().cast("array<string>"))
-    return merge_states(overall)
+    return _roll_up(state, segment_name=F.lit(""), segment_key=F.array().cast("array<string>"))
