@@ -39,6 +39,9 @@ PROFILE_COLUMNS = (
     "n", "n_null", "n_nan", "n_inf", "n_finite", "mean", "stddev", "min", "max",
 )
 
+#: How the error ends that names a segment column with a null.
+NULL_SEGMENT = "holds a null value; multi-column segments need every value present"
+
 _TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
@@ -80,8 +83,7 @@ def segment_guard(cols: Sequence[str], types: Sequence[T.DataType]) -> list[Colu
     for i, (c, t) in enumerate(zip(cols, types)):
         check = None
         for j in range(i + 1):
-            err = F.raise_error(F.lit(f"segment column {cols[j]!r} holds a null value; "
-                                      "multi-column segments need every value present"))
+            err = F.raise_error(F.lit(f"segment column {cols[j]!r} {NULL_SEGMENT}"))
             check = F.when(missing[j], err) if check is None else check.when(missing[j], err)
         guarded.append(check.otherwise(F.col(quote(c))).cast(t).alias(f"_seg{i}"))
     return guarded
@@ -96,6 +98,7 @@ def profile_state(
     columns: Sequence[str] | None = None,
     sketches: bool | Collection[str] = False,
     group_extra: Sequence[str] = (),
+    null_times: bool = False,
 ) -> DataFrame:
     """Mergeable profile state: one row per (bucket, segment, column).
 
@@ -105,7 +108,9 @@ def profile_state(
     distinct-count and frequent-item sketches to the exact counts; a list picks
     some of them (``kll``, ``hll``, ``top_items``).
     ``group_extra`` names further grouping columns that do not appear in the
-    output (a streaming watermark column, for instance).
+    output (a streaming watermark column, for instance).  ``null_times``
+    keeps rows without a time, as one group with a null bucket and no
+    segments, so that one scan also counts them.
     """
     f = freq if isinstance(freq, Frequency) else parse_frequency(freq)
     segs = parse_segments(segments)
@@ -114,12 +119,15 @@ def profile_state(
     names = list(columns) if columns is not None else list(df.columns)
     plans = [ColumnPlan(i, name, df.schema[name].dataType) for i, name in enumerate(names)]
 
-    rows = df.where(F.col(quote(time_column)).isNotNull())
-    bucket = time_bucket(F.col(quote(time_column)), f, time_type).alias("_bucket")
+    time = F.col(quote(time_column))
+    rows = df if null_times else df.where(time.isNotNull())
+    bucket = time_bucket(time, f, time_type).alias("_bucket")
     if len(segs) >= 2:
         seg_cols = segment_guard(segs, [df.schema[s].dataType for s in segs])
     else:
         seg_cols = [F.col(quote(s)).alias(f"_seg{i}") for i, s in enumerate(segs)]
+    if null_times:
+        seg_cols = [F.when(time.isNotNull(), c).alias(f"_seg{i}") for i, c in enumerate(seg_cols)]
     extra = [F.col(quote(c)) for c in group_extra]
     keyed = rows.select(bucket, *seg_cols, *extra, *[F.col(quote(p.name)) for p in plans])
 

@@ -52,8 +52,8 @@ def read_sql(spark: SparkSession, query: str | None) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def known_zones() -> frozenset[str]:
-    """Names in the IANA time zone database, without those that name no place or that Java lacks."""
-    return frozenset(available_timezones()) - {"Factory", "localtime", "posixrules", "ROC"}
+    """Names in the IANA time zone database, without those that name no place."""
+    return frozenset(available_timezones()) - {"Factory", "localtime", "posixrules"}
 
 
 def is_known_zone(zone: str | None) -> bool:

@@ -48,11 +48,11 @@ def on_time(df: DataFrame, time_column: str, loaded_column: str,
 
 def quarantine(df: DataFrame, time_column: str, loaded_column: str,
                close_after_hours: int = CLOSE_AFTER_HOURS) -> DataFrame:
-    """Rows set aside, with ``reason`` ``null_time`` or ``late``; all columns kept."""
+    """Rows set aside, with ``reason`` ``null_time``, ``null_landing`` or ``late``; all columns kept."""
     ts = F.col(quote(time_column))
     loaded = epoch_micros(F.col(quote(loaded_column)), df.schema[loaded_column].dataType)
     late = loaded >= F.unix_micros(_close_at(df, time_column, close_after_hours))
-    reason = F.when(ts.isNull(), F.lit("null_time")).when(late, F.lit("late"))
+    reason = F.when(ts.isNull(), F.lit("null_time")).when(loaded.isNull(), F.lit("null_landing")).when(late, F.lit("late"))
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
