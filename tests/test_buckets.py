@@ -42,7 +42,7 @@ def test_known_labels(spark, freq):
 
 
 @pytest.mark.parametrize("freq", ["T", "H", "D", "15T", "6H", "W", "W-WED", "M", "MS", "Q", "QS", "Q-JAN",
-                                  "Y", "YS", "A-JUN", "AS-JUL", "B", "SM", "SMS"])
+                                  "Y", "YS", "A-JUN", "AS-JUL", "B", "SM", "SMS", "BM", "BMS", "BQ", "BY"])
 def test_labels_match_pandas(spark, freq):
     # Instants spread over 21 months, including boundaries and leap day.
     base = pd.Timestamp("2023-05-01", tz="UTC")
@@ -51,7 +51,7 @@ def test_labels_match_pandas(spark, freq):
                                                       "2024-06-30 23:00", "2024-07-01 00:00", "2023-12-31 12:00")]
     series = pd.Series(1, index=pd.DatetimeIndex(instants)).sort_index()
     pandas_freq = {"T": "min", "H": "h", "15T": "15min", "6H": "6h", "M": "ME", "Q": "QE", "Q-JAN": "QE-JAN",
-                   "Y": "YE", "A-JUN": "YE-JUN", "AS-JUL": "YS-JUL"}.get(freq, freq)
+                   "Y": "YE", "BM": "BME", "BQ": "BQE", "BY": "BYE", "A-JUN": "YE-JUN", "AS-JUL": "YS-JUL"}.get(freq, freq)
     # pandas anchors multiples at the first day of the input; with a start on
     # a midnight that divides evenly the labels agree with epoch anchoring.
     grouper = pd.Grouper(freq=pandas_freq)

@@ -16,6 +16,8 @@ Label rules (all UTC):
 * ``MS``, ``QS``, ``YS`` and anchored forms: the period's first day;
 * ``SMS``: the 1st or the 15th; ``SM``: the latest 15th or month end on or
   before the day;
+* ``BM``, ``BQ``, ``BY``: the period's last business day; ``BMS``: the month's
+  first one; weekend days beyond them belong to the neighbouring period;
 * ``B``: the day itself on weekdays, the preceding Friday on weekends.
 """
 
@@ -72,12 +74,22 @@ def month_number(day: Column) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
-def _date_ofmonth_number(ms: Column, dom: Column | int) -> Column:
+def _date_of_month_number(ms: Column, dom: Column | int) -> Column:
     year = floor_div(ms, 12) + 1970
     month = F.pmod(ms, F.lit(12)) + 1
     return F.make_date(year.cast("int"), month.cast("int"), F.lit(dom) if isinstance(dom, int) else dom)
 
 
+def _business_day_back(day: Column) -> Column:
+    """The day itself, or the Friday before a weekend day."""
+    return F.date_sub(day, F.greatest(F.weekday(day) - 4, F.lit(0)).cast("int"))
+
+
+def _business_day_on(day: Column) -> Column:
+    """The day itself, or the Monday after a weekend day."""
+    return F.date_add(day, F.when(F.weekday(day) > 4, 7 - F.weekday(day)).otherwise(0).cast("int"))
+
+
 def _calendar_label(day: Column, freq: Frequency) -> Column:
     kind, k = freq.kind, freq.multiple
     if kind == "week":
@@ -95,18 +107,18 @@ def _calendar_label(day: Column, freq: Frequency) -> Column:
         anchor = 12 if kind == "month_end" else freq.anchor
         ms = month_number(day)
         end = ms + F.pmod(F.lit(anchor - 1) - ms, F.lit(width))
-        return F.last_day(_date_ofmonth_number(end, 1))
+        return F.last_day(_date_of_month_number(end, 1))
     if kind in ("month_start", "quarter_start", "year_start"):
         width = freq.months_per_bucket
         anchor = 1 if kind == "month_start" else freq.anchor
         ms = month_number(day)
         start = ms - F.pmod(ms - F.lit(anchor - 1), F.lit(width))
-        return _date_ofmonth_number(start, 1)
+        return _date_of_month_number(start, 1)
     if kind == "semi_month_start":
         idx = 2 * month_number(day) + F.when(F.dayofmonth(day) >= 15, 1).otherwise(0)
         idx = idx - F.pmod(idx, F.lit(k))
         ms = floor_div(idx, 2)
-        return _date_ofmonth_number(ms, F.when(F.pmod(idx, F.lit(2)) == 0, 1).otherwise(15))
+        return _date_of_month_number(ms, F.when(F.pmod(idx, F.lit(2)) == 0, 1).otherwise(15))
     if kind == "semi_month_end":
         ms = month_number(day)
         idx = (F.when(day == F.last_day(day), 2 * ms + 1)
@@ -114,8 +126,17 @@ def _calendar_label(day: Column, freq: Frequency) -> Column:
                .otherwise(2 * ms - 1))
         idx = idx - F.pmod(idx, F.lit(k))
         ms2 = floor_div(idx, 2)
-        return F.when(F.pmod(idx, F.lit(2)) == 0, _date_ofmonth_number(ms2, 15)).otherwise(
-            F.last_day(_date_ofmonth_number(ms2, 1)))
+        return F.when(F.pmod(idx, F.lit(2)) == 0, _date_of_month_number(ms2, 15)).otherwise(
+            F.last_day(_date_of_month_number(ms2, 1)))
+    if kind == "business_end":
+        ms = month_number(day)
+        # Weekend days after a month's last business day count for the next month.
+        ms = ms + F.when(day > _business_day_back(F.last_day(day)), 1).otherwise(0)
+        return _business_day_back(F.last_day(_date_of_month_number(ms + F.pmod(F.lit(11) - ms, F.lit(k)), 1)))
+    if kind == "business_start":
+        first = _date_of_month_number(month_number(day), 1)
+        before = _date_of_month_number(month_number(day) - 1, 1)
+        return F.when(day >= _business_day_on(first), _business_day_on(first)).otherwise(_business_day_on(before))
     if kind == "business_day":
         weekday = F.weekday(day)
         if k == 1:

@@ -19,6 +19,8 @@ UNITS = (
     "D", "H", "h", "T", "min", "S", "s", "B", "W", "SM", "SMS",
     "M", "ME", "MS", "Q", "QE", "QS", "Y", "YE", "YS", "A", "AS",
 )
+# Months, quarters and years that end, or months that start, on a business day.  Requests don't accept them.
+BUSINESS_UNITS = {"BM": ("business_end", 1), "BQ": ("business_end", 3), "BY": ("business_end", 12), "BMS": ("business_start", 1)}
 # Units that take a month anchor after a dash, and the anchor names.
 MONTH_ANCHORED_UNITS = ("Q", "QE", "QS", "Y", "YE", "YS", "A", "AS")
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN",
@@ -103,6 +105,8 @@ def parse_frequency(alias: str | None) -> Frequency:
     """Parse a frequency alias; ``None`` or empty gives daily buckets."""
     if alias is None or alias == "":
         alias = "D"
+    if alias in BUSINESS_UNITS:
+        return Frequency(alias, *BUSINESS_UNITS[alias])
     if not _FREQUENCY_RE.fullmatch(alias):
         raise ValueError(f"unsupported bucket frequency {alias!r}")
     m = _PARSE_RE.match(alias)

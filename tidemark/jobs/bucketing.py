@@ -63,6 +63,11 @@ def bucket_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir, "comments", "time_ts", "B")
 
 
+def bucket_business_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per month (BM), quarter (BQ) and year (BY) ending on a business day, and per month starting on one (BMS)."""
+    return _counts(spark, data_dir, "comments", "time_ts", "BM", "BQ", "BY", "BMS")
+
+
 def bucket_semi_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments per half-month: starts (SMS) and 15th/month-end (SM) labels."""
     return _counts(spark, data_dir, "comments", "time_ts", "SMS", "SM")

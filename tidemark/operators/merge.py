@@ -44,9 +44,9 @@ def _merge_in_parts(states: DataFrame, sketches: bool) -> DataFrame:
     return merged if sketches else without_sketches(merged)
 
 
-def _roll_up(state: DataFrame, **labels: Column) -> DataFrame:
+def roll_up(state: DataFrame, **labels: Column) -> DataFrame:
     """Merge the states that get the same key from new ``labels``.  Their old keys deal them into parts."""
-    parted = state.withColumn("_part", _part(state, "bucket_ts", "segment_key"))
+    parted = state.withColumn("_part", _part(state, "bucket_ts", "segment_name", "segment_key"))
     return _merge_in_parts(parted.withColumns(labels), not state.schema["kll"].metadata.get("absent"))
 
 
@@ -90,9 +90,9 @@ def rollup_time(state: DataFrame, freq: str | Frequency, *, source_freq: str | F
     so re-bucketing the label finds the target bucket.
     """
     dst = check_nesting(source_freq, freq)
-    return _roll_up(state, freq=F.lit(dst.alias), bucket_ts=time_bucket(F.col("bucket_ts"), dst))
+    return roll_up(state, freq=F.lit(dst.alias), bucket_ts=time_bucket(F.col("bucket_ts"), dst))
 
 
 def rollup_segments(state: DataFrame) -> DataFrame:
     """Merge all segments of a bucket and column into the unsegmented profile."""
-    return _roll_up(state, segment_name=F.lit(""), segment_key=F.array().cast("array<string>"))
+    return roll_up(state, segment_name=F.lit(""), segment_key=F.array().cast("array<string>"))
