@@ -110,6 +110,15 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
     assert found[300].text == "tick\ntock"
 
 
+def test_different_texts_with_one_id_are_told_apart(spark):
+    block = "\n".join(f"shared line {i}" for i in range(6))
+    own = "\n".join(f"line {i} that only this text has" for i in range(9))
+    rows = [(1, block, "r", "i"), (2, "new\n" + block, "r", "i"), (2, own, "r", "i"), (2, own, "r", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed string, _id string")
+    assert sorted((r.text, r.n_removed, r.removed) for r in linededup.dedup_lines(docs).collect()) == sorted(
+        [(block, 0, "r"), ("new", 6, "r"), (own, 0, "r"), (own, 0, "r")])
+
+
 def test_runs_cover_all_windows_at_most_twice():
     rng = random.Random(7)
     for _ in range(300):

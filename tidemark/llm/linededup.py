@@ -80,54 +80,60 @@ def grown(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, i
     return [(a, b - a, doc, a + shift) for a, b, doc, shift in out]
 
 
+def doc_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart: the id, and a hash for different texts with one id."""
+    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ``removed``, the 0-based numbers of lines in passages that an earlier place already has.
+    """``doc`` (the id and a hash of the text) and ``removed``, the 0-based numbers of lines in passages that an earlier place already has.
 
     The first place (smallest id, then line) of each passage stays.  Hashes
     only choose candidates: shared windows grow to the whole repeated run,
     and that is removed if its text equals the first one byte for byte.  A
     passage that overlaps its own repetition stays once.  Documents without
     such lines, and rows without an id or text, don't occur.  Repeated rows
-    count as one place.
+    count as one place; different texts with one id are told apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             each = [windows(x) for x in batch.column(1).to_pylist()]
-            docs = np.repeat(batch.column(0).to_numpy(), [len(x[0]) for x in each])
+            docs = batch.column(0).take(pa.array(np.repeat(np.arange(len(each)), [len(x[0]) for x in each])))
             first, lines, hashes = (np.concatenate(x) for x in zip(*each, strict=True)) if each else [np.empty(0, np.uint64)] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(first.astype(np.int32)), pa.array(lines.astype(np.int32)),
-                                              pa.array(hashes.view(np.int64))], names=["doc_id", "first", "lines", "hash"])
+            yield pa.RecordBatch.from_arrays([docs, pa.array(first.astype(np.int32)), pa.array(lines.astype(np.int32)),
+                                              pa.array(hashes.view(np.int64))], names=["doc", "first", "lines", "hash"])
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for a, n, other, b in grown([(x["first"], x["lines"], x["kept_doc"], x["kept_first"]) for x in found]):
-                    rows += (doc, a, n), (other, b, n)
+                for a, n, other, b in grown([(x["first"], x["lines"], tuple(x["kept_doc"].values()), x["kept_first"]) for x in found]):
+                    rows += (tuple(doc.values()), a, n), (other, b, n)
             columns = zip(*rows, strict=True) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                                             names=["doc_id", "first", "lines"])
-
-    texts = (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-             .where("doc_id is not null and text is not null"))
-    each = stored(texts.select("doc_id", F.col("text").cast("binary"))
-                  .mapInArrow(cut, "doc_id long, first int, lines int, hash long"), "windows")
-    place = F.struct("doc_id", "first")
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (kind, pa.int32(), pa.int32()), strict=True)],
+                                             names=["doc", "first", "lines"])
+
+    kind = pa.struct([("id", pa.int64()), ("text", pa.int64())])
+    rows_of = "doc struct<id: bigint, text: bigint>, first int, lines int"
+    texts = (documents.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(doc_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text")))
+    each = stored(texts.select("doc", F.col("text").cast("binary")).mapInArrow(cut, f"{rows_of}, hash long"), "windows")
+    place = F.struct("doc", "first")
     earliest = (each.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-                .select("hash", F.col("kept.doc_id").alias("kept_doc"), F.col("kept.first").alias("kept_first")))
-    later = each.join(earliest, "hash").where("doc_id != kept_doc or first >= kept_first + lines")
-    runs = (later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "lines", "kept_doc", "kept_first")).alias("found"))
-            .mapInArrow(grow, "doc_id long, first int, lines int"))
-    marks = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "lines")).alias("marks"))
+                .select("hash", F.col("kept.doc").alias("kept_doc"), F.col("kept.first").alias("kept_first")))
+    later = each.join(earliest, "hash").where("doc != kept_doc or first >= kept_first + lines")
+    runs = (later.groupBy("doc").agg(F.collect_list(F.struct("first", "lines", "kept_doc", "kept_first")).alias("found"))
+            .mapInArrow(grow, rows_of))
+    marks = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "lines")).alias("marks"))
     part = lambda m: F.struct(m["first"].alias("first"), m["lines"].alias("lines"),
                               F.array_join(F.slice("_lines", m["first"] + 1, m["lines"]), "\n").alias("text"))
-    repeated = stored(texts.join(marks, "doc_id").withColumn("_lines", F.split("text", "\n", -1))
-                      .select("doc_id", F.explode(F.transform("marks", part)).alias("run")).select("doc_id", "run.*"), "repeated")
+    repeated = stored(texts.join(marks, "doc").withColumn("_lines", F.split("text", "\n", -1))
+                      .select("doc", F.explode(F.transform("marks", part)).alias("run")).select("doc", "run.*"), "repeated")
     kept = stored(repeated.groupBy("text").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "kept")
     numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
     return (repeated.join(kept, "text").where(place != F.col("kept"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_set(numbers)).alias("removed")))
+            .groupBy("doc").agg(F.flatten(F.collect_set(numbers)).alias("removed")))
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -140,10 +146,12 @@ def without_lines(text: Column, removed: Column) -> Column:
 def dedup_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with repeated passages taken out of the text, and n_removed lines.
 
-    Rows without an id or text stay as they are; an empty table gives no rows.
+    Rows without an id or text stay as they are; an empty table gives no
+    rows.  Other columns may have any name but n_removed, which is replaced.
     """
-    removed = repeated_lines(documents, id_col, text_col).withColumnRenamed("doc_id", "_id")
-    found = documents.join(removed, F.col(id_col) == F.col("_id"), "left")
-    text = F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(without_lines(F.col(text_col), F.col("removed")))
-    return (found.withColumn(text_col, text).withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)))
-            .drop("_id", "removed"))
+    each = documents.select(F.struct(*documents.columns).alias("row"), doc_key(id_col, text_col).alias("key"))
+    found = each.join(repeated_lines(documents, id_col, text_col), F.col("key") == F.col("doc"), "left")
+    old = F.col("row")[text_col]
+    text = F.when(F.col("removed").isNull(), old).otherwise(without_lines(old, F.col("removed"))).alias(text_col)
+    return found.select(*[text if c == text_col else F.col("row")[c].alias(c) for c in documents.columns if c != "n_removed"],
+                        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

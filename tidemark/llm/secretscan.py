@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,18 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: What may be a secret: a long run with a digit, or with capitals inside.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What may be a secret: a run with a digit, or with capitals inside.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 MIXED = re.compile(r"[0-9]|[a-z][A-Z].*[a-z][A-Z]")
 
 #: The network sees this many characters before a candidate's start, and from it on.
 BEFORE, AFTER = 24, 72
+#: Of a longer candidate it sees another such window every so many characters.
+STRIDE = 48
+#: It learns from at least this many made-up keys, however few secrets the patterns find.
+LEAST_DRAWN = 400
+#: Unlabelled candidates with at least this score may be secrets themselves, so they are no counterexamples.
+DOUBTFUL = 0.2
 WIDTH, FILTERS = 5, 16
 FOUND = "array<struct<kind:string,start:int,end:int>>"
 SEEN = "array<struct<start:int,end:int,window:binary,known:boolean>>"
@@ -87,44 +94,48 @@ class Network:
                     p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
 
-def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int = 0) -> Network | None:
-    """A network fitted to windows of labelled findings, or None with fewer than 16 secrets.
+def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int = 0) -> Network:
+    """A network fitted to windows of labelled findings and of made-up keys and names.
 
     So that it learns what a key looks like and not only the words before it,
-    half of the secrets are seen again with drawn characters in another
-    context.  Ordinary compound names are drawn from the contexts' words as
-    further counterexamples.  A quarter is held out: on it the scores are
+    half as many keys again are drawn at random and set in other contexts.
+    Ordinary compound names and numbers are drawn as further counterexamples.
+    Where few secrets are labelled, drawn keys stand in for them.  A quarter is held out: on it the scores are
     calibrated, and the threshold is the highest one that still finds
     ``recall`` of the secrets, however low.  The precision it has there is
     kept with the network and logged.
     """
-    if len(secret) < 16:
-        return None
     rng = np.random.default_rng(seed)
     alphabets = [np.frombuffer(a, np.uint8) for a in (
         b"0123456789abcdef", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
         b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", b"abcdefghijklmnopqrstuvwxyz0123456789")]
-    contexts = np.vstack([secret, other]) if len(other) else secret
-    words = [w for x in contexts for w in bytes(x[:BEFORE]).replace(b"\0", b" ").split()[1:] if w.isalpha() and len(w) > 2] or [b"name"]
+    contexts = np.vstack([secret, other])
+    words = [w for x in contexts for w in bytes(x[:BEFORE]).replace(b"\0", b" ").split()[1:] if w.isalpha() and len(w) > 2] or [b"name", b"value", b"list"]
 
     def placed(value: bytes | np.ndarray, quote: bool) -> np.ndarray:
-        row = contexts[rng.integers(len(contexts))].copy()
-        text = b" ".join(words[i] for i in rng.integers(len(words), size=BEFORE))[:BEFORE - 1] + (b'"' if quote else b" ")
-        row[:BEFORE] = np.frombuffer(text.rjust(BEFORE), np.uint8)
-        tail = b" " + b" ".join(words[i] for i in rng.integers(len(words), size=AFTER))
-        row[BEFORE:] = np.frombuffer((bytes(value) + tail)[:AFTER], np.uint8)
+        """A value in the place of another candidate, followed by what came after that and by more text."""
+        one, more = (contexts[rng.integers(len(contexts))] if len(contexts) else np.frombuffer((b"text " * (BEFORE + AFTER))[:BEFORE + AFTER], np.uint8) for _ in range(2))
+        tail = bytes(one[BEFORE:]).partition(b" ")[2].rstrip(b"\0") + b" " + bytes(more[:BEFORE]).strip(b"\0")
+        row = np.frombuffer((bytes(one[:BEFORE]) + bytes(value) + b" " + tail).ljust(BEFORE + AFTER, b"\0")[:BEFORE + AFTER], np.uint8).copy()
+        if quote:
+            row[BEFORE - 1] = ord('"')
         return row
 
-    drawn = [placed(rng.choice(alphabets[rng.integers(len(alphabets))], rng.integers(20, 60)), bool(rng.integers(2)))
-             for _ in range(len(secret) // 2)]
+    n_drawn = max(len(secret) // 2, LEAST_DRAWN - len(secret))
+    drawn = [placed(rng.choice(alphabets[rng.integers(len(alphabets))], rng.integers(10, 60)), bool(rng.integers(2))) for _ in range(n_drawn)]
     joint = lambda: bytes([b"-_/"[rng.integers(3)]]).join(words[i] for i in rng.integers(len(words), size=rng.integers(3, 7)))
     number = lambda: str(rng.integers(10**15, 10**18)).encode()
-    plain = [placed(number() if rng.random() < 0.3 else joint() + b"-%d" % rng.integers(3000), bool(rng.integers(2)))
-             for _ in range(len(secret) * 3 // 2)]
+    short = lambda: words[rng.integers(len(words))] + b"%d" % rng.integers(3000)
+    plain = [placed((number, short, joint, lambda: joint() + b"-%d" % rng.integers(3000))[rng.integers(4)](), bool(rng.integers(2)))
+             for _ in range(3 * n_drawn)]
     x = np.vstack([secret, *[r[None] for r in drawn], other, *[r[None] for r in plain]])
     y = np.r_[np.ones(len(secret) + len(drawn)), np.zeros(len(other) + len(plain))]
     order = rng.permutation(len(x))
     held, rest = order[:len(x) // 4], order[len(x) // 4:]
+    # Some windows that no pattern knows hold secrets all the same.  The first network finds the likely ones, and the second doesn't learn from them.
+    first = Network(seed)
+    first.fit(x[rest], y[rest], seed=seed)
+    rest = rest[(y[rest] == 1) | (first.scores(x[rest]) < DOUBTFUL)]
     net = Network(seed)
     net.fit(x[rest], y[rest], seed=seed)
     # Calibration: one factor and one shift for the log odds, by Newton steps.
@@ -160,8 +171,10 @@ def _survey(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         a, b = m.span()
                         while next_known < len(found) and max(x[2] for x in found[next_known:next_known + 3]) <= a:
                             next_known += 1
-                        inside = any(x[1] < b and x[2] > a for x in found[next_known:next_known + 6])
-                        seen[-1].append({"start": a, "end": b, "window": window(text, a), "known": inside})
+                        near = list(takewhile(lambda x: x[1] < b, islice(found, next_known, None)))
+                        for at in range(a, b, STRIDE):
+                            inside = any(x[1] < min(at + STRIDE, b) and x[2] > at for x in near)
+                            seen[-1].append({"start": a, "end": b, "window": window(text, at), "known": inside})
             span = [("start", pa.int32()), ("end", pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(known, pa.list_(pa.struct([("kind", pa.string()), *span]))),
@@ -177,8 +190,8 @@ def scan_secrets(documents: DataFrame, sample: int = 2000, id_col: str = "doc_id
 
     The patterns label the candidates.  The network learns from at most
     ``sample`` candidates of either label, drawn by hash, and judges all
-    others.  With too few labelled secrets there is no network and nothing is
-    learned.  Spans count code points, ends exclusive.  A null text counts as
+    others, from six characters on; long ones are judged piece by piece, each
+    with the text after it, and reported whole.  Spans count code points, ends exclusive.  A null text counts as
     empty; repeated rows are all returned; other columns are ignored.
     """
     survey = stored(_survey(documents, id_col, text_col), "candidates")
@@ -186,15 +199,14 @@ def scan_secrets(documents: DataFrame, sample: int = 2000, id_col: str = "doc_id
     rows = {known: each.where(F.col("known") == known).orderBy("draw", "window").limit(sample).collect() for known in (True, False)}
     secret, other = (np.frombuffer(b"".join(bytes(x.window) for x in rows[k]), np.uint8).reshape(-1, BEFORE + AFTER) for k in (True, False))
     net = train(secret, other)
-    if net is None:
-        return survey.select("doc_id", "found", F.array().cast(FOUND).alias("learned"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [[x for x in row if not x["known"]] for row in batch.column(2).to_pylist()]
             windows = np.frombuffer(b"".join(x["window"] for row in seen for x in row), np.uint8).reshape(-1, BEFORE + AFTER)
             secret = iter(net.scores(windows) >= net.threshold)
-            learned = [[{"kind": "learned", "start": x["start"], "end": x["end"]} for x in row if next(secret)] for row in seen]
+            spans = [dict.fromkeys((x["start"], x["end"]) for x in row if next(secret)) for row in seen]
+            learned = [[{"kind": "learned", "start": a, "end": b} for a, b in row] for row in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(learned, kind)], names=["doc_id", "found", "learned"])
 
