@@ -20,8 +20,8 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without their bad lines.  Rows without an id go: later stages can't name them."""
-    kept = quality.assess(docs).where("kept and doc_id is not null")
+    """Documents that pass the quality rules, without their bad lines."""
+    kept = quality.assess(docs).where("kept")
     return _with_text(kept, "clean_text", docs.columns)
 
 
@@ -32,10 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest id."""
-    classes = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class of near copies, the first as stored.  Rows are numbered, so ids may be null or repeated."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")), "numbered")
+    classes = simhash.near_duplicates(rows.select("_row", F.col("_doc.text").alias("text")), shingle=3, radius=3, id_col="_row")
+    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select("_doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
