@@ -110,6 +110,44 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
     assert found[300].text == "tick\ntock"
 
 
+def test_every_repeated_run_of_over_50_words_goes_and_nothing_else(spark):
+    rng = random.Random(13)
+    made = iter(range(10**6))
+    line = lambda: " ".join(f"w{next(made)}" for _ in range(rng.choice([1, 2, 5, 9, 12, 14, 18, 30])))
+    passages = []
+    for _ in range(60):
+        lines = []
+        while sum(len(x.split()) for x in lines) <= 50:
+            lines += [line()] + [""] * (rng.random() < 0.2)
+        passages.append(lines[:-1] if not lines[-1] else lines)
+    rows, expected = [], {}
+    for i in range(150):
+        parts = [([line() for _ in range(rng.randrange(1, 5))], p) for p in rng.choices(range(60), k=2)]
+        rows.append((i, "\n".join(x for own, p in parts for x in own + passages[p])))
+        seen = {p for _, before in expected.values() for p in before}
+        left = []
+        for own, p in parts:
+            left += own + ([] if p in seen else passages[p])
+            seen.add(p)
+        expected[i] = "\n".join(left), [p for _, p in parts]
+    found = linededup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: x for i, (x, _) in expected.items()}
+
+
+def test_chunks_do_not_shift_and_five_lines_hold_one():
+    rng = np.random.default_rng(14)
+    for _ in range(500):
+        shared = rng.integers(0, 2**63, rng.integers(5, 12), dtype=np.uint64)
+        cuts = []
+        for _ in range(2):
+            before, after = (rng.integers(0, 2**63, rng.integers(0, 6), dtype=np.uint64) for _ in range(2))
+            every = np.concatenate([before, shared, after])
+            found = linededup.chunks(every, np.zeros(len(every), bool)) - len(before)
+            cuts.append({(a, b) for a, b in zip(found.tolist(), found[1:].tolist()) if a >= 0 and b <= len(shared)})
+        both = cuts[0] & cuts[1]
+        assert both and min(a for a, _ in both) <= 2 and max(b for _, b in both) >= len(shared) - 2
+
+
 def test_different_texts_with_one_id_are_told_apart(spark):
     block = "\n".join(f"shared line {i}" for i in range(6))
     own = "\n".join(f"line {i} that only this text has" for i in range(9))

@@ -15,6 +15,8 @@ from tidemark.llm.stored import stored
 
 #: A line of at least this many words is a passage by itself; so is one of so many bytes, as not all languages put spaces.
 LONG_LINE_WORDS, LONG_LINE_BYTES = 20, 200
+#: A line of at least this many words or bytes is a chunk by itself.  Over 50 words hold such a line, or five lines.
+CHUNK_LINE_WORDS, CHUNK_LINE_BYTES = 13, 130
 #: Odd, so that it has an inverse among 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -28,32 +30,55 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def _weight(line: bytes) -> int:
-    """2 for a long line, 1 for another with text in it; a passage has 2 at least."""
+def _kind(line: bytes) -> int:
+    """0 for a line without text, 3 for a long one, 2 for another that is a chunk by itself, 1 for the rest."""
     if not line.strip():
         return 0
-    return 1 + (line.count(b" ") + 1 >= LONG_LINE_WORDS or len(line) >= LONG_LINE_BYTES)
+    words = line.count(b" ") + 1
+    return 1 + (words >= CHUNK_LINE_WORDS or len(line) >= CHUNK_LINE_BYTES) + (words >= LONG_LINE_WORDS or len(line) >= LONG_LINE_BYTES)
+
+
+def chunks(hashes: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Where chunks of lines start, and at the end where the last one ends.
+
+    A hash rolls over each two lines in a row.  A boundary lies between them
+    unless their hash is above both neighbouring ones, and on either side of a
+    line that stands alone.  So boundaries depend on the lines around them
+    only, and of two places in a row one is a boundary at least: text before a
+    passage shifts none of its chunks, and five lines hold a whole chunk.
+    """
+    rolling = hashes[:-1] * np.uint64(BASE) + hashes[1:]
+    rolling ^= rolling >> np.uint64(32)
+    peak = np.ones(len(rolling), bool)
+    peak[1:] &= rolling[1:] > rolling[:-1]
+    peak[:-1] &= rolling[:-1] > rolling[1:]
+    return np.concatenate([[0], np.flatnonzero(~peak | alone[:-1] | alone[1:]) + 1, [len(hashes)]])
 
 
 def windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, number of lines and hash of the shortest passages from each line on, and up to each line.
+    """First line, number of lines and hash of each chunk, alone and with up to two lines before or after it, and of each two lines that a boundary parts.
 
-    A passage is a long line, or several lines with text in them.  Windows depend on their own lines only, and those inside a longer passage
-    cover all of it.  So a passage is repeated as a whole just if its windows
-    are, wherever it stands.
+    Only lines with text count; those between them belong to the window.  A
+    repeated passage starts and ends at most two lines from a chunk that is
+    whole in every copy, so these windows cover all of it.  A window that is
+    no passage, neither a long line nor several lines, is left out.
     """
     lines = text.split(b"\n")
-    n = len(lines)
-    weight, sums, at = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.uint64), np.arange(n + 1)
-    np.cumsum(list(map(_weight, lines)), out=weight[1:])
-    own = np.array(list(map(xxhash.xxh64_intdigest, lines)), np.uint64)
-    np.cumsum(own * _powers(BASE, n.bit_length())[:n], out=sums[1:])
-    on = np.searchsorted(weight, weight[:-1] + 2)
-    back = np.searchsorted(weight, weight[1:] - 2, "right") - 1
-    starts, ends = np.concatenate([at[:-1], back]), np.concatenate([on, at[1:]])
-    whole = (starts >= 0) & (ends <= n)
-    starts, ends = np.divmod(np.unique(starts[whole] * (n + 1) + ends[whole]), n + 1)
-    return starts, ends - starts, (sums[ends] - sums[starts]) * _powers(UNBASE, n.bit_length())[starts]
+    kind = np.fromiter(map(_kind, lines), np.int64, len(lines))
+    full = np.flatnonzero(kind)
+    n = len(full)
+    own = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
+    sums = np.zeros(len(lines) + 1, np.uint64)
+    np.cumsum(own * _powers(BASE, len(lines).bit_length())[:len(lines)], out=sums[1:])
+    cuts = chunks(own[full], kind[full] > 1)
+    start, end = cuts[:-1], cuts[1:]
+    a = np.concatenate([start, start - 1, start - 2, start, start, start - 1])
+    b = np.concatenate([end, end, end, end + 1, end + 2, start + 1])
+    whole = (a >= 0) & (b <= n) & (a < b)
+    a, b = np.divmod(np.unique(a[whole] * (n + 1) + b[whole]), n + 1)
+    passage = (b - a > 1) | (kind[full[a]] == 3) if n else a > b
+    first, last = full[a[passage]], full[b[passage] - 1] + 1
+    return first, last - first, (sums[last] - sums[first]) * _powers(UNBASE, len(lines).bit_length())[first]
 
 
 def grown(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
