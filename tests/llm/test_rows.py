@@ -40,13 +40,22 @@ def test_menus_go_and_short_lines_stay(spark):
     # Invented page texts.
     good = " ".join(f"word{i}" for i in range(60)) + "."
     menus = ["Home News Shop Login", "Home » News » Shop", "home | news | shop", "Home\nNews\nAbout us\n\nLog in", "***", "Buy!!! Now!!!", "a | b | c"]
-    clean = ["Why?", "Are you?", "# Results", "What?!", "The Rise of Modern Physics", "Introduction", "two eggs\nsalt\nflour\nmilk", "Yes.\nNo.\nMaybe."]
+    clean = ["Why?", "Are you?", "# Results", "What?!", "The Rise of Modern Physics", "Introduction", "two eggs\nsalt\nflour\nmilk", "Yes.\nNo.\nMaybe.",
+             "## Related Work", "### Results", "The mass is $m$", "Is it? Yes!", "if (a && b) {", "**Note:** see below", "The Wind In The Willows",
+             "from $5 to $6, up 5%"]
     docs = spark.createDataFrame([(i, f"{good}\n{x}\n{good}") for i, x in enumerate(menus + clean)], "doc_id long, text string")
     found = {r.doc_id: r for r in quality.assess(docs).collect()}
     for i, x in enumerate(menus + clean):
         assert found[i].clean_text.replace("\n\n", "\n") == (f"{good}\n{good}" if x in menus else f"{good}\n{x}\n{good}"), x
 
 
+def test_formulas_and_code_stay(spark):
+    latex = "\n".join(rf"\textbf{{Step {i}}}: let $x_{i}$ be in $[0, {i}]$ & put $y_{i} = \frac{{x_{i}}}{{2}}$ \\" for i in range(15))
+    code = "\n".join(f"if (a{i} && b{i}) {{\n  total{i} += a{i} * b{i} % {i};\n}}" for i in range(15))
+    found = quality.assess(spark.createDataFrame([(1, latex), (2, code)], "doc_id long, text string")).collect()
+    assert [(r.kept, r.clean_text) for r in sorted(found, key=lambda r: r.doc_id)] == [(True, latex), (True, code)]
+
+
 def _targets(sizes, weights, share, most):
     """Reshare what a source cannot take until none is above its limit."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
@@ -113,7 +122,10 @@ def test_search_equals_brute_force(spark, monkeypatch):
     rows = [(i, rng.normal(0, 0.2, 16).astype(np.float32).tolist()) for i in range(500)]
     rows += [(500 + i, rows[i][1]) for i in range(100)]  # ties
     rows += [(700, [1e6] * 16), (702, [0.0] * 16), (704, None), (705, [float("nan")] * 16), (710, [None] * 16), (720, [0.5] * 3), (None, [0.1] * 16)]
-    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    read, read_exact = [], topk.read_exact
+    monkeypatch.setattr(topk, "read_exact", lambda file, pairs: read.append(pairs.count()) or read_exact(file, pairs))
+    twice = rows + rows[:30]  # repeated rows, queries among them
+    df = spark.createDataFrame(twice, "vec_id long, embedding array<float>").repartition(4)
     whole = {i: [int(np.floor(256 * float(np.float32(v)))) for v in x] for i, x in rows
              if i is not None and x and None not in x and np.isfinite(x).all()}
     found = {}
@@ -123,4 +135,5 @@ def test_search_equals_brute_force(spark, monkeypatch):
         best = sorted((-sum(a * b for a, b in zip(whole[q], x, strict=True)), i) for i, x in whole.items() if i != q and len(x) == 16)[:5]
         assert found.pop(q) == {n + 1: (i, -s) for n, (s, i) in enumerate(best)}
     assert not found
+    assert sum(read) < 0.2 * 62 * len(whole)  # few exact vectors are read, of all pairs
     assert topk.top_k(df.where("false"), F.col("vec_id") % 10 == 0, 5).count() == 0

@@ -34,24 +34,29 @@ HIDDEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 NUMBER = "(?:" + "|".join(NUMBERS) + ")"
 TOKENS = re.compile(rf"{NUMBER}|plus|dot|point|(?<=[a-z])\.(?=[a-z])", re.I | re.A)
-BRACKETED = r"[ \t]*+[\[({{<][ \t]*+{}[ \t]*+[\])}}>][ \t]*+".format
+#: Blanks before the bracket are left to the caller, as a search would start anew at each of them.
+IN_BRACKETS = r"[\[({{<][ \t]*+{}[ \t]*+[\])}}>][ \t]*+".format
+DOT = rf"(?:[ \t]*+{IN_BRACKETS('dot')}|[ \t]++dot[ \t]++)"
 LABEL = "[a-z0-9-]++"
-POINT = rf"(?:\.|{BRACKETED('dot')}|[ \t]++dot[ \t]++)"
+POINT = rf"(?:\.|{DOT})"
 #: A whole address follows, so the "at" before it is none of its parts.
-ADDRESS = (rf"[a-z0-9._%+-]++(?:(?:{BRACKETED('dot')}|[ \t]++dot[ \t]++)[a-z0-9._%+-]++){{0,8}}+"
-           rf"(?:@|{BRACKETED('at')}|[ \t]++at[ \t]++{LABEL}{POINT}[a-z0-9])")
+ADDRESS = (rf"[a-z0-9._%+-]++(?:{DOT}[a-z0-9._%+-]++){{0,8}}+"
+           rf"(?:@|[ \t]*+{IN_BRACKETS('at')}|[ \t]++at[ \t]++{LABEL}{POINT}[a-z0-9])")
 DISGUISES = re.compile(
     rf"(?P<hidden>[{HIDDEN}]+)"
-    rf"|(?P<at>{BRACKETED('at')}|(?<=[a-z0-9])[ \t]++at[ \t]++(?!{ADDRESS})(?=(?:{LABEL}{POINT}){{1,8}}[a-z0-9-]*[a-z]))"
-    rf"|(?P<dot>{BRACKETED('dot')}|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
+    rf"|(?P<at>{IN_BRACKETS('at')}|(?<=[a-z0-9])[ \t]++at[ \t]++(?!{ADDRESS})(?=(?:{LABEL}{POINT}){{1,8}}[a-z0-9-]*[a-z]))"
+    rf"|(?P<dot>{IN_BRACKETS('dot')}|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
     rf"|(?P<digits>(?<![a-z_])(?:plus[ ,-]++)?{NUMBER}(?:(?:[ ,.-]++(?:dot|point))*[ ,.-]++{NUMBER})*(?![a-z_]))", re.I | re.A)
 HINTS = re.compile(rf"[{HIDDEN}{re.escape(''.join(LOOKALIKES))}]")
 AT = re.compile(rf"[\[({{<][ \t]*at[ \t]*[\])}}>]|[ \t]at[ \t]++{LABEL}\.[a-z0-9]", re.I | re.A)
 #: What may stand between two digits of a number.
 BETWEEN = " ().,-"
 SPELLED = re.compile(rf"\b{NUMBER}[ ,.-]++(?:{NUMBER}|dot|point)\b|[0-9][{BETWEEN}]{{0,3}}{NUMBER}(?![a-z_])|(?<![a-z_]){NUMBER}[{BETWEEN}]{{0,3}}[0-9]", re.I | re.A)
-#: Words before "at" and a plain domain that tell where something is, and name no mailbox.
-PLACED = frozenset("us available online found hosted visit look is are was".split())
+#: Words before "at" and a plain domain that name no mailbox, even where someone is asked to write.
+PLACED = frozenset("me us them him her available online found hosted visit look is are was".split())
+#: What shows that the word before "at" and a plain domain is a mailbox: a sign that names of people or places lack, or a call to write.
+MAILBOX = re.compile(r"[a-z0-9][._%+-][a-z0-9]|[0-9]", re.I)
+CUE = re.compile(r"\b(?:e-?mail|mail|write|contact|reach|address)\b[^.!?\n]{0,12}$", re.I)
 PLAIN_HOST = re.compile(rf"{LABEL}\.[a-z0-9]", re.I | re.A)
 
 
@@ -81,6 +86,12 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _names_mailbox(before: str) -> bool:
+    """Whether the last word of the text before an "at" is the name of a mailbox."""
+    rest, _, name = before.replace("\t", " ").rpartition(" ")
+    return name.lower() not in PLACED and bool(MAILBOX.search(name) or CUE.search(rest))
+
+
 def _adjoins_digit(text: str, a: int, b: int) -> bool:
     before, after = text[max(0, a - 4):a].rstrip(BETWEEN), text[b:b + 4].lstrip(BETWEEN)
     return bool(DIGIT.match(before[-1:]) or DIGIT.match(after[:1]))
@@ -92,8 +103,8 @@ def plain(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     None if there is no disguise.  Look-alike characters are replaced one by
     one; invisible ones go; "at" and "dot" become signs where they are in
     brackets or stand between parts of an address; spelled digits become
-    digits next to others, spelled or not.  An "at" after a word like
-    "available" stays if the domain is plain.
+    digits next to others, spelled or not.  An "at" before a plain domain stays
+    unless the word before it names a mailbox.
     """
     same = text.translate(PLAIN) if HINTS.search(text) else text
     if same is text and not ("dot" in same.lower() or AT.search(same) or SPELLED.search(same)):
@@ -114,15 +125,18 @@ def plain(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
             if sum(x[0] == "." for x in tokens) > 3:  # more than an IP address has
                 tokens = [x for x in tokens if x[0] != "."]
         elif m["at"] and m["at"].strip().lower() == "at" and PLAIN_HOST.match(same, m.end()):
-            if same[max(0, m.start() - 12):m.start()].lower().split()[-1] in PLACED:
+            if not _names_mailbox(same[max(0, m.start() - 64):m.start()]):
                 continue
-        put(same[at:m.start()], at, m.start())
+        start = m.start()
+        while (m["at"] or m["dot"]) and start > at and same[start - 1] in " \t":
+            start -= 1
+        put(same[at:start], at, start)
         at = m.end()
         if m["digits"]:
             for x in tokens:
                 put(NUMBERS.get(x[0].lower(), "+" if x[0].lower() == "plus" else "."), *x.span())
         elif not m["hidden"]:
-            put("@" if m["at"] else ".", *m.span())
+            put("@" if m["at"] else ".", start, m.end())
     put(same[at:], at, len(same))
     new = "".join(out)
     return None if new == text else (new, np.concatenate(starts), np.concatenate(ends))

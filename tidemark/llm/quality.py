@@ -10,6 +10,11 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
 #: Signs that prose rarely has, counted against the words of a line.
 MARKS = r"[^#*$%&|<>!?{}~^\\]+"
+#: Marks that have a purpose: headings, formulas, emphasis, the end of a question or call, sums of money and shares.
+PURPOSE = (r"^\s*#{1,6}\s|\$[^$\s](?:[^$]*[^$\s])?\$|\*{1,2}[^*\s][^*]*\*{1,2}|(?<=[\p{L}\p{N})])[?!](?=[\s\"'”’»)]|$)"
+           r"|\$(?=\p{N})|(?<=\p{N})%")
+#: A line of code or of a formula's source.
+CODE = r"[{};]\s*$|^\s*[}\\]|\\[A-Za-z]+|\w\(|&&|\|\||[=!<>]=|[-=]>"
 #: Phrases of page furniture; a short line with one goes.
 BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)"
                r"|accept (all )?cookies|click here|skip to (main )?content|enable javascript)\b")
@@ -18,7 +23,8 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy polic
 #: A short line that may be an entry of a menu: up to three words, the first with a capital, and no sentence end.
 ENTRY = r"^\s*\p{Lu}[^\s.!?:;,]*(?:\s[^\s.!?:;,]+){0,2}\s*$"
 #: What a line of titles doesn't have: a word without a capital, or punctuation.
-NO_TITLES = r"(?:^|\s)[^\s\p{Lu}|»›>·•→]|[.!?:;,]"
+#: The headline of a text mostly has a short one, such as "The", "In" or "Der", too.
+NO_TITLES = r"(?:^|\s)(?:[^\s\p{Lu}|»›>·•→]|\p{Lu}\p{Ll}{0,2}(?:\s|$))|[.!?:;,]"
 BETWEEN_ENTRIES = r"\s[|»›>·•→]\s.*\s[|»›>·•→]\s"
 SENTENCE_END = r"[.!?…。！？][\"'”’»)]*\s*$"
 
@@ -27,16 +33,21 @@ def _good_line(line: Column) -> Column:
     """Whether a line passes the rules that need no other line.
 
     Punctuation: fewer marks than a third of the words; a line of one or two
-    words may have two, but not marks alone.  Navigation: no row of four or
-    more titles, and no entries between separators, unless a sentence ends
-    there.  Boilerplate: no such phrase in a line of under 200 characters.
+    words may have two, but not marks alone.  Marks with a purpose don't
+    count, nor does code.  Navigation: no row of four or more titles, and no
+    entries between separators, unless a sentence ends there.  Boilerplate:
+    no such phrase in a line of under 200 characters.
     """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    marks = F.length(F.regexp_replace(line, MARKS, ""))
-    dense = F.when(words > 2, marks * 3 > words).otherwise((marks > 2) | ((marks > 0) & ~line.rlike(r"[\p{L}\p{N}]")))
+
+    def dense(part: Column) -> Column:
+        marks = F.length(F.regexp_replace(part, MARKS, ""))
+        return F.when(words > 2, marks * 3 > words).otherwise((marks > 2) | ((marks > 0) & ~line.rlike(r"[\p{L}\p{N}]")))
+
+    marked = dense(line) & ~line.rlike(CODE) & dense(F.regexp_replace(line, PURPOSE, ""))
     titles = (words > 3) & ~line.rlike(NO_TITLES) & line.rlike(r"\p{Ll}")
     menu = titles | (line.rlike(BETWEEN_ENTRIES) & ~line.rlike(SENTENCE_END))
-    return ~dense & ~menu & ~((F.length(line) < 200) & line.rlike(BOILERPLATE))
+    return ~marked & ~menu & ~((F.length(line) < 200) & line.rlike(BOILERPLATE))
 
 
 def _menu_lines(full: str) -> Column:
