@@ -11,19 +11,21 @@ from tidemark.llm.stored import numbered, stored
 MEASURES = ("bytes", "tokens", "rows")
 #: Small groups are placed in bundles of about 1 / BUNDLES of a shard; larger ones on their own.
 BUNDLES = 250
+#: Bytes weigh more than tokens and rows, as room that is short of one measure only would else be filled unevenly.
+WEIGHTS = np.array([10.0, 1.0, 1.0])
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each vector of sizes.
 
-    From the largest down, a vector goes where its dot product with the
+    From the largest down, a vector goes where its weighted dot product with the
     residual capacity is highest.  Capacities are equal shares of the sums.
     """
     share = sizes / np.maximum(sizes.sum(axis=0), 1)
     residual = np.full((shards, sizes.shape[1]), 1 / shards)
     found = np.empty(len(sizes), np.int64)
     for i in np.argsort(-share.max(axis=1), kind="stable"):
-        found[i] = at = int(np.argmax(residual @ share[i]))
+        found[i] = at = int(np.argmax(residual @ (WEIGHTS * share[i])))
         residual[at] -= share[i]
     return found
 
