@@ -1,5 +1,7 @@
 """Toxicity scores against held-out rows.  All words and texts here are made up for the tests."""
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 
@@ -36,6 +38,16 @@ def test_unseen_misspellings_are_found(model):
         assert np.mean(found == [r[2] for r in rows]) >= least
 
 
+def test_every_part_of_a_long_word_counts(monkeypatch):
+    word = "".join(np.random.default_rng(4).choice(list("abcdefghijklmnop"), 1000))
+    whole = f"<{word}>"
+    grams = {whole, *(whole[i:i + n] for n in (3, 4, 5) for i in range(len(whole) - n + 1))}
+    buckets = {crc32(g.encode()) % toxicity.BUCKETS for g in grams}
+    assert set(toxicity.subwords(word).tolist()) == buckets and len(toxicity.subwords(word)) == len(grams)
+    monkeypatch.setattr(toxicity, "GRAM_STARTS", 100)
+    assert set(toxicity.subwords(word).tolist()) == buckets
+
+
 def test_odd_rows_get_a_score(spark, model):
     odd = [(1, None, "x"), (2, "", "x"), (3, " \n\t.. ", "x"), (None, "grumbletoad", "x"), (4, "grumbletoad " * 50_000, "x"), (4, "grumbletoad " * 50_000, "x"), (5, "y" * 200_000, None)]
     rows = toxicity.score(spark.createDataFrame(odd, "doc_id long, text string, score string"), model).collect()

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 BUCKETS, DIMENSIONS = 1 << 16, 4
 SHORTEST, LONGEST = 3, 5
-#: Of a longer word only the start and the end are cut into n-grams, this many characters each.
-WORD_EDGE = 40
+#: A word is cut into n-grams from this many places at a time, which bounds the set of them in memory.
+GRAM_STARTS = 1 << 16
 #: At most this many labelled rows of each class are learnt from.
 ROWS_PER_CLASS = 4000
 STEPS, BATCH, STEP, DECAY = 1000, 64, 0.05, 1e-6
@@ -35,12 +35,17 @@ def words(text: str | None) -> list[str]:
     return [w for w in stripped if w]
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and of its character n-grams, with < and > at its ends."""
-    whole = f"<{word}>"
-    parts = [whole] if len(whole) <= 2 * WORD_EDGE else [whole[:WORD_EDGE], whole[-WORD_EDGE:]]
-    grams = {p[i:i + n] for p in parts for n in range(SHORTEST, LONGEST + 1) for i in range(len(p) - n + 1)}
-    return [crc32(g.encode("utf-8", "replace")) % BUCKETS for g in (whole, *sorted(grams - {whole}))]
+def subwords(word: str) -> np.ndarray:
+    """Buckets of a word and of all its character n-grams, with < and > at its ends.
+
+    An n-gram counts once, or once for every ``GRAM_STARTS`` characters of a longer word.
+    """
+    whole, found = f"<{word}>", []
+    for at in range(0, len(whole), GRAM_STARTS):
+        grams = {whole[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(at, min(at + GRAM_STARTS, len(whole) - n + 1))}
+        parts = [*[whole] * (at == 0), *sorted(grams - {whole})]
+        found.append(np.array([crc32(g.encode("utf-8", "replace")) % BUCKETS for g in parts], np.int32))
+    return np.concatenate(found)
 
 
 def _log_odds(share: float) -> float:
@@ -87,7 +92,7 @@ class _Bags:
     @staticmethod
     def _bag(found: list[str], known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         for w in set(found).difference(known):
-            known[w] = np.array(subwords(w), np.int32)
+            known[w] = subwords(w)
         cut = [known[w] for w in found] or [np.empty(0, np.int32)]
         sizes = np.array([len(x) for x in cut])
         buckets, place = np.unique(np.concatenate(cut), return_inverse=True)
