@@ -31,6 +31,12 @@ def test_word_by_word_ids_equal_whole_text_ids(path, expected):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
 
 
+def test_tasks_of_a_process_share_the_tokenizer_but_not_its_words(path):
+    first, second = (tokens.Encoder(tokens.read_tokenizer(path)) for _ in range(2))
+    list(first.encode([b"some words"]))
+    assert first.tokenizer is second.tokenizer and first.words and not second.words
+
+
 def test_random_words_of_many_scripts_get_the_tokenizers_ids(path):
     rng = np.random.default_rng(7)
     scripts = [(0x21, 0x7F), (0xC0, 0x180), (0x130, 0x132), (0x300, 0x340), (0x391, 0x3CA), (0x410, 0x450), (0x5D0, 0x5EB), (0x621, 0x64B),

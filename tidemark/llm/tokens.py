@@ -6,6 +6,7 @@ import json
 import os
 import string
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +28,23 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def _load(model: str) -> tuple:
+    """The tokenizer, and which of its ids end a word.
+
+    A process loads a tokenizer once: a tokenizer's memory is not all given
+    back when it goes, so one for each task would fill an executor in time.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+    suffix, vocabulary = json.loads(model)["model"].get("end_of_word_suffix"), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return tokenizer, ends_word
+
+
 class Encoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens added.
 
@@ -37,17 +55,11 @@ class Encoder:
     """
 
     def __init__(self, model: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer, self.ends_word = _load(model)
         self.words: dict[bytes, bytes] = {}
         apart, joined = self._encode([b"a", b"b"]), self._encode([b"a b", b" a\n\t b\r", b"A b"])
         self.by_word = all(x == b"".join(apart) for x in joined)
-        suffix = json.loads(model)["model"].get("end_of_word_suffix")
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.letters: dict[str, bool] = {}
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts], add_special_tokens=False)
@@ -63,15 +75,21 @@ class Encoder:
             out += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(line) else self._encode(line)
         return out
 
-    def _ends_in_letter(self, word: str) -> bool:
+    def _ends_in_letter(self, word: bytes) -> bool:
         """Whether a word is all letters and its last sign is one as the tokenizer sees it.
 
         Lower case turns a Turkish capital I with a dot into a letter and a
         combining dot, which the tokenizer joins to punctuation after it.
         """
-        if word.isascii() or not word.isalpha() or self.tokenizer.normalizer is None:
+        if word.isascii():
             return word.isalpha()
-        return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
+        text = word.decode("utf-8", "replace")
+        if not text.isalpha() or self.tokenizer.normalizer is None:
+            return text.isalpha()
+        last = text[-1]
+        if last not in self.letters:
+            self.letters[last] = self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha()
+        return self.letters[last]
 
     def _learn(self, words: set[bytes]) -> None:
         """Cache new words.  Letters and the punctuation after them are separate tokens, so they are looked up apart."""
@@ -79,7 +97,7 @@ class Encoder:
         letters, others = set(), set()
         for w in words:
             core = w.rstrip(PUNCTUATION)
-            if not self._ends_in_letter(core.decode("utf-8", "replace")):
+            if not self._ends_in_letter(core):
                 others.add(w)
                 continue
             letters.add(core)
