@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ LEAST_DRAWN = 400
 #: Unlabelled candidates with at least this score may be secrets themselves, so they are no counterexamples.
 DOUBTFUL = 0.2
 WIDTH, FILTERS = 5, 16
+#: Candidates are learnt from in blocks of about this many.  Several blocks start from the same network, and their
+#: networks are averaged after each of these rounds.
+BLOCK, ROUNDS, EPOCHS = 20_000, 4, 12
+#: All candidates of a block that no pattern knows weigh at most as much as its secrets, or as this many secrets.
+LEAST_WEIGHT = 2000
+#: Held-out candidates are counted by their log odds, from -20 to 20 in steps of 0.01.
+ODDS = np.arange(-2000, 2001) / 100
 FOUND = "array<struct<kind:string,start:int,end:int>>"
 SEEN = "array<struct<start:int,end:int,window:binary,known:boolean>>"
 
@@ -70,19 +78,33 @@ class Network:
         at = np.stack([answer[:, :BEFORE].argmax(1), BEFORE + answer[:, BEFORE:].argmax(1)], axis=1)
         return np.maximum(np.take_along_axis(answer, at, axis=1), 0), at
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
+    @property
+    def parts(self) -> tuple[np.ndarray, ...]:
+        return self.filters, self.bias, self.weights, self.shift
+
+    def with_parts(self, flat: np.ndarray) -> Network:
+        """A network with the same shape and the given numbers."""
+        net, ends = Network(), np.cumsum([p.size for p in self.parts])
+        for p, new in zip(net.parts, np.split(flat, ends[:-1]), strict=True):
+            p[...] = new.reshape(p.shape)
+        return net
+
+    def odds(self, x: np.ndarray) -> np.ndarray:
         out = [self._pooled(x[i:i + 1024])[0].reshape(-1, 2 * FILTERS) @ self.weights + self.shift for i in range(0, len(x), 1024)]
-        return 1 / (1 + np.exp(-np.concatenate(out))) if out else np.empty(0)
+        return np.concatenate(out) if out else np.empty(0)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 12, rate: float = 0.01, seed: int = 0) -> None:
-        rng, parts = np.random.default_rng(seed), (self.filters, self.bias, self.weights, self.shift)
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.odds(x)))
+
+    def fit(self, x: np.ndarray, y: np.ndarray, weigh: np.ndarray, epochs: int = EPOCHS, rate: float = 0.01, seed: int = 0) -> None:
+        rng, parts = np.random.default_rng(seed), self.parts
         mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
         for _ in range(epochs):
             order = rng.permutation(len(x))
             for rows in np.array_split(order, max(1, len(x) // 128)):
                 top, at = self._pooled(x[rows])
                 flat = top.reshape(len(rows), -1)
-                error = ((1 / (1 + np.exp(-(flat @ self.weights + self.shift))) - y[rows]) / len(rows)).astype(np.float32)
+                error = ((1 / (1 + np.exp(-(flat @ self.weights + self.shift))) - y[rows]) * weigh[rows] / len(rows)).astype(np.float32)
                 back = (error[:, None] * self.weights).reshape(top.shape) * (top > 0)
                 filters = np.zeros_like(self.filters)
                 for k in range(WIDTH):
@@ -94,16 +116,13 @@ class Network:
                     p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
 
-def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int = 0) -> Network:
-    """A network fitted to windows of labelled findings and of made-up keys and names.
-
-    So that it learns what a key looks like and not only the words before it,
-    half as many keys again are drawn at random and set in other contexts.
-    Ordinary compound names and numbers are drawn as further counterexamples.
-    Where few secrets are labelled, drawn keys stand in for them.  A quarter is held out: on it the scores are
-    calibrated, and the threshold is the highest one that still finds
-    ``recall`` of the secrets, however low.  The precision it has there is
-    kept with the network and logged.
+def _examples(secret: np.ndarray, other: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
+    """Windows with labels and weights, and the places of those held out (a quarter) and of the rest.
+
+    So that the network learns what a key looks like and not only the words
+    before it, half as many keys again are drawn at random and set in other
+    contexts.  Ordinary compound names and numbers are drawn as further
+    counterexamples.  Where few secrets are labelled, drawn keys stand in.
     """
     rng = np.random.default_rng(seed)
     alphabets = [np.frombuffer(a, np.uint8) for a in (
@@ -130,31 +149,98 @@ def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int
              for _ in range(3 * n_drawn)]
     x = np.vstack([secret, *[r[None] for r in drawn], other, *[r[None] for r in plain]])
     y = np.r_[np.ones(len(secret) + len(drawn)), np.zeros(len(other) + len(plain))]
+    weigh = np.ones(len(x))
+    weigh[len(secret) + len(drawn):][:len(other)] = min(1, max(len(secret), LEAST_WEIGHT) / max(1, len(other)))
     order = rng.permutation(len(x))
-    held, rest = order[:len(x) // 4], order[len(x) // 4:]
+    return x, y, weigh, order[:len(x) // 4], order[len(x) // 4:]
+
+
+def _train(total: Callable[[Callable[..., np.ndarray]], np.ndarray], rounds: int, recall: float, seed: int) -> Network:
+    """A network from all blocks of examples; ``total`` applies a function to each block and adds up the results.
+
+    The scores are calibrated on what all blocks hold out, and the threshold
+    is the highest one that still finds ``recall`` of the secrets there,
+    however low.  The precision it has there is kept with the network and logged.
+    """
+
+    def learnt(first: Network | None = None) -> Network:
+        net = Network(seed)
+        for turn in range(rounds):
+            def step(x, y, weigh, held, rest, net=net, turn=turn):
+                if first is not None:
+                    rest = rest[(y[rest] == 1) | (first.scores(x[rest]) < DOUBTFUL)]
+                own = net.with_parts(np.concatenate([p.ravel() for p in net.parts]))
+                own.fit(x[rest], y[rest], weigh[rest], EPOCHS // rounds, seed=seed + turn)
+                return len(rest) * np.concatenate([*(p.ravel() for p in own.parts), [1.0]])
+
+            found = total(step)
+            net = net.with_parts(found[:-1] / found[-1])
+        return net
+
     # Some windows that no pattern knows hold secrets all the same.  The first network finds the likely ones, and the second doesn't learn from them.
-    first = Network(seed)
-    first.fit(x[rest], y[rest], seed=seed)
-    rest = rest[(y[rest] == 1) | (first.scores(x[rest]) < DOUBTFUL)]
-    net = Network(seed)
-    net.fit(x[rest], y[rest], seed=seed)
+    net = learnt(learnt())
+
+    def held_out(x, y, weigh, held, rest):
+        at = np.clip(np.floor(100 * net.odds(x[held])) + 2000, 0, len(ODDS) - 1).astype(int)
+        return np.concatenate([np.bincount(at[y[held] == label], minlength=len(ODDS)) for label in (0, 1)]).astype(float)
+
+    others, secrets = total(held_out).reshape(2, -1)
     # Calibration: one factor and one shift for the log odds, by Newton steps.
-    p = np.clip(net.scores(x[held]), 1e-6, 1 - 1e-6)
-    odds = np.stack([np.log(p / (1 - p)), np.ones(len(p))], axis=1)
+    odds = np.stack([np.clip(ODDS, -14, 14), np.ones(len(ODDS))], axis=1)
     fit = np.array([1.0, 0.0])
     for _ in range(20):
         q = 1 / (1 + np.exp(-odds @ fit))
-        slope = odds.T @ (q - y[held]) + 0.1 * (fit - [1, 0])
-        fit -= np.linalg.solve((odds * (q * (1 - q))[:, None]).T @ odds + 0.1 * np.eye(2), slope)
+        slope = odds.T @ (q * (others + secrets) - secrets) + 0.1 * (fit - [1, 0])
+        fit -= np.linalg.solve((odds * (q * (1 - q) * (others + secrets))[:, None]).T @ odds + 0.1 * np.eye(2), slope)
+    fit[0] = max(fit[0], 1e-3)  # higher odds never mean a lower score
+    least = int(np.searchsorted(np.cumsum(secrets), int((1 - recall) * secrets.sum()), side="right"))
     net.weights, net.shift = net.weights * fit[0], net.shift * fit[0] + fit[1]
-    scores = net.scores(x[held])
-    sure = np.sort(scores[y[held] == 1])
-    net.threshold = float(sure[int((1 - recall) * len(sure))]) if len(sure) else 0.5
-    net.precision = float(y[held][scores >= net.threshold].mean()) if len(sure) else None
+    net.threshold = float(1 / (1 + np.exp(-(ODDS[least] * fit[0] + fit[1])))) if least else 0.0
+    net.precision = float(secrets[least:].sum() / (secrets + others)[least:].sum())
     log.info("secrets are reported from a score of %.3f on; held-out precision: %s", net.threshold, net.precision)
     return net
 
 
+def train(secret: np.ndarray, other: np.ndarray, recall: float = 0.98, seed: int = 0) -> Network:
+    """A network fitted to windows of labelled findings and of made-up keys and names, all in one block."""
+    block = _examples(secret, other, seed)
+    return _train(lambda step: step(*block), 1, recall, seed)
+
+
+def _windows(joined: bytes) -> np.ndarray:
+    return np.frombuffer(joined, np.uint8).reshape(-1, BEFORE + AFTER)
+
+
+def train_on_all(survey: DataFrame, recall: float = 0.98, seed: int = 0) -> Network:
+    """A network fitted to every candidate of a survey, in blocks that Spark's tasks learn from side by side."""
+    each = survey.select("doc_id", F.posexplode("seen").alias("place", "x"))
+    blocks = -(-each.count() // BLOCK)
+    if not blocks:
+        return train(_windows(b""), _windows(b""), recall, seed)
+
+    def join(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("draw", "ascending"), ("window", "ascending")])
+        sides = [b"".join(rows.filter(pc.equal(rows["known"], known))["window"].to_pylist()) for known in (True, False)]
+        return pa.table({"block": [key[0].as_py()], "secret": pa.array([sides[0]], pa.binary()), "other": pa.array([sides[1]], pa.binary())})
+
+    block = F.pmod(F.xxhash64("doc_id", "place"), F.lit(blocks)).alias("block")
+    joined = stored(each.select(block, "x.window", "x.known", F.xxhash64("doc_id", "x.start").alias("draw")).repartition(blocks, "block")
+                    .groupBy("block").applyInArrow(join, "block long, secret binary, other binary"), "windows")
+
+    def total(step: Callable[..., np.ndarray]) -> np.ndarray:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    found = step(*_examples(_windows(row["secret"]), _windows(row["other"]), seed + row["block"]))
+                    yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([found.tobytes()])], names=["block", "found"])
+
+        # One vector of a fixed length for each block, added up in a fixed order.
+        rows = joined.mapInArrow(work, "block long, found binary").collect()
+        return np.sum([np.frombuffer(r.found) for r in sorted(rows, key=lambda r: r.block)], axis=0)
+
+    return _train(total, 1 if blocks == 1 else ROUNDS, recall, seed)
+
+
 def _survey(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Of each document: secrets by pattern, and every candidate with its window and whether a pattern knows it."""
 
@@ -185,20 +271,16 @@ def _survey(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .mapInArrow(work, f"doc_id long, found {FOUND}, seen {SEEN}"))
 
 
-def scan_secrets(documents: DataFrame, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, secrets by pattern (``found``) and by the network (``learned``) of every row.
 
-    The patterns label the candidates.  The network learns from at most
-    ``sample`` candidates of either label, drawn by hash, and judges all
-    others, from six characters on; long ones are judged piece by piece, each
+    The patterns label the candidates.  The network learns from all of them and judges all
+    that no pattern knows, from six characters on; long ones are judged piece by piece, each
     with the text after it, and reported whole.  Spans count code points, ends exclusive.  A null text counts as
     empty; repeated rows are all returned; other columns are ignored.
     """
     survey = stored(_survey(documents, id_col, text_col), "candidates")
-    each = survey.select("doc_id", F.explode("seen").alias("x")).select("x.window", "x.known", F.xxhash64("doc_id", "x.start").alias("draw"))
-    rows = {known: each.where(F.col("known") == known).orderBy("draw", "window").limit(sample).collect() for known in (True, False)}
-    secret, other = (np.frombuffer(b"".join(bytes(x.window) for x in rows[k]), np.uint8).reshape(-1, BEFORE + AFTER) for k in (True, False))
-    net = train(secret, other)
+    net = train_on_all(survey)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
