@@ -37,6 +37,14 @@ def test_tasks_of_a_process_share_the_tokenizer_but_not_its_words(path):
     assert first.tokenizer is second.tokenizer and first.words and not second.words
 
 
+def test_tasks_of_a_run_share_its_words(path):
+    model = tokens.read_tokenizer(path)
+    first = tokens.run_encoder(model, "one run")
+    list(first.encode([b"some words"]))
+    assert tokens.run_encoder(model, "one run") is first
+    assert not tokens.run_encoder(model, "another run").words
+
+
 def test_random_words_of_many_scripts_get_the_tokenizers_ids(path):
     rng = np.random.default_rng(7)
     scripts = [(0x21, 0x7F), (0xC0, 0x180), (0x130, 0x132), (0x300, 0x340), (0x391, 0x3CA), (0x410, 0x450), (0x5D0, 0x5EB), (0x621, 0x64B),
@@ -54,6 +62,15 @@ def test_random_words_of_many_scripts_get_the_tokenizers_ids(path):
         assert np.frombuffer(ids, "<u4").tolist() == t.encode(x, add_special_tokens=False).ids, x
 
 
+def test_plain_words_skip_normalizing_and_splitting(path):
+    e, t = tokens.Encoder(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzAEST"), rng.integers(1, 12))) for _ in range(2000)]
+    assert e.whole_words
+    for w, ids in zip(words, e._encode_ascii([w.encode() for w in words]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == t.encode(w, add_special_tokens=False).ids, w
+
+
 def test_tokenizer_that_keeps_spaces_gets_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     e = tokens.Encoder(tokens.read_tokenizer(path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import Encoder, read_tokenizer
+from tidemark.llm.tokens import read_tokenizer, run_encoder
 
 CHUNKS = ("shard int, chunk int, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
           "blocks array<array<binary>>")
@@ -41,10 +42,10 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str, end_id: in
     equal ids by the hash of their text), a null id sorts first, and a table
     without rows gives an empty file.  Other columns are ignored.
     """
-    model = read_tokenizer(tokenizer)
+    model, run = read_tokenizer(tokenizer), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids = TaskContext.get().partitionId(), Encoder(model)
+        shard, ids = TaskContext.get().partitionId(), run_encoder(model, run)
         end, schema = np.uint32(end_id).astype("<u4").tobytes(), CHUNK_ARROW
         held, docs, lengths, size, start, chunk = [], [], [], 0, 0, 0
 

@@ -1,10 +1,11 @@
-"""Token ids of whole texts, with each distinct word encoded once per task."""
+"""Token ids of whole texts, with each distinct word encoded once per task or, in a process, once per run."""
 
 from __future__ import annotations
 
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -50,8 +51,8 @@ class Encoder:
 
     Where the tokenizer drops white space, no token reaches over it, so a
     text's ids are those of its words in a row.  Other tokenizers get the
-    whole text.  Make a new encoder in each task: its word cache then lives as
-    long as the task.
+    whole text.  Its word cache lives as long as the encoder: make a new one in
+    each task, or share one between the tasks of a run (:func:`run_encoder`).
     """
 
     def __init__(self, model: str):
@@ -60,11 +61,20 @@ class Encoder:
         apart, joined = self._encode([b"a", b"b"]), self._encode([b"a b", b" a\n\t b\r", b"A b"])
         self.by_word = all(x == b"".join(apart) for x in joined)
         self.letters: dict[str, bool] = {}
+        # Every pair of letters, alone and in longer words, shows whether the tokenizer changes or splits such words.
+        pairs = [(a + b).encode() for a in string.ascii_lowercase for b in string.ascii_lowercase]
+        tried = [*pairs, *(x + y for x, y in zip(pairs, reversed(pairs)))]
+        self.whole_words = self._encode_ascii(tried) == self._encode(tried)
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in texts], add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_ascii(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of ASCII letters, which need no normalizing or splitting before the model gets them."""
+        tokenize = self.tokenizer.model.tokenize
+        return [array("I", [x.id for x in tokenize(w.decode().lower())]).tobytes() for w in words]
+
     def _encode_letters(self, words: list[bytes]) -> list[bytes]:
         """The ids of words of letters, encoded a line at a time and cut where a token ends a word."""
         lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
@@ -94,17 +104,25 @@ class Encoder:
     def _learn(self, words: set[bytes]) -> None:
         """Cache new words.  Letters and the punctuation after them are separate tokens, so they are looked up apart."""
         ends: dict[bytes, tuple[bytes, bytes]] = {}
-        letters, others = set(), set()
+        plain, letters, others = set(), set(), set()
         for w in words:
+            if w.isalpha():  # of bytes, true for ASCII letters only
+                plain.add(w)
+                continue
             core = w.rstrip(PUNCTUATION)
-            if not self._ends_in_letter(core):
+            if core.isalpha():
+                plain.add(core)
+            elif self._ends_in_letter(core):
+                letters.add(core)
+            else:
                 others.add(w)
                 continue
-            letters.add(core)
             if len(core) < len(w):
                 ends[w] = core, w[len(core):]
                 others.add(ends[w][1])
-        for encode, fresh in (self._encode_letters, letters), (self._encode, others):
+        if not self.whole_words:
+            plain, letters = set(), letters | plain
+        for encode, fresh in (self._encode_ascii, plain), (self._encode_letters, letters), (self._encode, others):
             new = list(fresh.difference(self.words))
             self.words.update(zip(new, encode(new), strict=True))
         for w, (core, end) in ends.items():
@@ -131,3 +149,12 @@ class Encoder:
                 yield from self._slice(held)
                 held, size = [], 0
         yield from self._slice(held)
+
+
+@lru_cache(maxsize=1)
+def run_encoder(model: str, run: str) -> Encoder:
+    """The encoder that a run's tasks share in a process, so that later tasks find most of their words encoded.
+
+    ``run`` is a name that no other run has: the next run starts without words.
+    """
+    return Encoder(model)
