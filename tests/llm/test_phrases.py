@@ -56,6 +56,22 @@ def test_matches_brute_force(spark, monkeypatch, least, longest, top, covered, b
     assert found == _expected(rows, least, longest, top, covered)
 
 
+def test_frequent_pairs_reach_the_texts_without_a_join(spark, capsys):
+    df = spark.createDataFrame(_rows(np.random.default_rng(1), 50), SCHEMA).repartition(3)
+    phrases.frequent_phrases(df, 5).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Join" not in plan and "CoGroup" not in plan
+
+
+def test_tasks_learn_one_bit_for_each_frequent_pair(spark):
+    texts = [("en", b"new york. " * 3), ("en", b"new york, york new"), ("de", b"new york " * 2), ("de", None)]
+    found = [phrases._frequent_slots(spark.createDataFrame(texts * n, "lang string, text binary"), 4 * n) for n in (1, 20)]
+    en, de = (phrases._slots(x, np.array([0, 1, 2, 0]), [b"\xff", b"new", b"york"])[1] for x in ("en", "de"))
+    for bits in found:
+        assert len(bits) == (1 << phrases.SLOT_BITS) // 8
+        assert np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist() == [en] and en != de
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 

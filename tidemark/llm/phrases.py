@@ -1,8 +1,9 @@
 """Phrases whose words stand together far more often than chance would have it.
 
 Texts are counted in blocks.  A phrase can only be frequent if each pair of
-neighbours in it is, so all pairs are counted first, by hash, and each block
-gets back its frequent ones; only phrases made of those are counted as text.
+neighbours in it is, so all pairs are counted first, by hash, in a fixed number
+of slots.  One bit for each slot tells every task which pairs may be frequent;
+only phrases made of those are counted as text, and exactly.
 The counts then form two streams, one in the order of the phrases' first
 words and one in that of their last.  A phrase directly follows its own
 beginnings there, so one pass over each stream meets the counts of all its
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,11 @@ from tidemark.llm.stored import spread, stored
 BLOCK_BYTES = 16 << 20
 #: Texts are split into words in slices of this many bytes, which bounds the lists in memory.
 SLICE_BYTES = 1 << 20
-#: A block's number and a count share 64 bits: the count has the lower ones.  Block numbers start anew with each
-#: task, this many bits further on; two blocks of one number would be counted together, with the same result.
-COUNT_BITS, TASK_BITS = 31, 12
+#: Pairs of words are counted in 2 ** SLOT_BITS slots, a bit each (16 MB) for every task.  Pairs that share a slot only
+#: let more phrases through to the exact count, which few do below some billions of words.
+SLOT_BITS = 27
+#: Bits in each value of Spark's ``bitmap_construct_agg``.
+BITMAP_BITS = 1 << 15
 NO_LANG = "und"
 #: A byte that UTF-8 never has; it stands where a piece of text ends.
 END = b"\xff"
@@ -60,12 +63,12 @@ def _numbered(texts: list[bytes | None]) -> tuple[np.ndarray, list[bytes]]:
     return np.concatenate(found), list(numbers)
 
 
-def _pairs(lang: str, words: np.ndarray, names: list[bytes]) -> np.ndarray:
-    """A hash of each word with the next one, 0 where a piece ends between or at them."""
+def _slots(lang: str, words: np.ndarray, names: list[bytes]) -> np.ndarray:
+    """The slot of each word with the next one, -1 where a piece ends between or at them."""
     seed = xxhash.xxh32_intdigest(lang)
     own = np.array([xxhash.xxh64_intdigest(w, seed) for w in names], np.uint64)
-    pairs = own[words[:-1]] * MIX + own[words[1:]]
-    return np.where((words[:-1] == 0) | (words[1:] == 0), 0, pairs).view(np.int64)
+    slots = (own[words[:-1]] * MIX + own[words[1:]]) >> np.uint64(64 - SLOT_BITS)
+    return np.where((words[:-1] == 0) | (words[1:] == 0), -1, slots.astype(np.int64))
 
 
 def _by_lang(langs: list[str], texts: list[bytes | None]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
@@ -73,60 +76,47 @@ def _by_lang(langs: list[str], texts: list[bytes | None]) -> Iterator[tuple[str,
         yield lang, *_numbered([t for x, t in zip(langs, texts, strict=True) if x == lang])
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds a block number, which changes after every ``BLOCK_BYTES`` of text."""
-    block, size = TaskContext.get().partitionId() << TASK_BITS, 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes | None]]]:
+    """Languages and texts of a task's rows, ``BLOCK_BYTES`` of text at a time."""
+    langs, texts, size = [], [], 0
     for batch in batches:
-        blocks = []
-        for n in batch.column(1).cast(pa.large_binary()).to_pylist():
-            blocks.append(block)
-            size += len(n or b"")
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            langs.append(lang)
+            texts.append(text)
+            size += len(text or b"")
             if size >= BLOCK_BYTES:
-                block, size = block + 1, 0
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *batch.columns], names=["block", "lang", "text"])
+                yield langs, texts
+                langs, texts, size = [], [], 0
+    if texts:
+        yield langs, texts
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair of words occurs in each block: ``seen`` holds the block and the count."""
-
-    def counted(block: int, langs: list[str], texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
+    """How many pairs of words each block has in each slot."""
+    for langs, texts in _blocks(batches):
         for lang, words, names in _by_lang(langs, texts):
-            pairs, n = np.unique(_pairs(lang, words, names), return_counts=True)
-            keep = pairs != 0
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[keep]), pa.array((block << COUNT_BITS) + n[keep])], names=["pair", "seen"])
-
-    held, langs, texts = None, [], []
-    for batch in batches:
-        for block, lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if block != held and texts:
-                yield from counted(held, langs, texts)
-                langs, texts = [], []
-            held = block
-            langs.append(lang)
-            texts.append(text)
-    if texts:
-        yield from counted(held, langs, texts)
+            slots, n = np.unique(_slots(lang, words, names), return_counts=True)
+            keep = slots >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(slots[keep]), pa.array(n[keep])], names=["slot", "n"])
 
 
-def _count_phrases(most: int):
-    """A function that counts the phrases of a block, up to ``most`` words, all of whose pairs are frequent."""
+def _count_phrases(most: int, frequent: Broadcast):
+    """A function that counts the phrases of each block, up to ``most`` words, all of whose pairs have a ``frequent`` slot."""
 
-    def count(texts: pa.Table, frequent: pa.Table) -> pa.Table:
-        known = np.sort(frequent["pair"].to_numpy())
+    def count(langs: list[str], texts: list[bytes | None]) -> pa.RecordBatch:
         out: list[tuple[pa.Array, ...]] = []
 
         def add(lang: str, size: int, phrases: list[str | None], n: np.ndarray) -> None:
             out.append((pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
                         pa.array(np.full(len(phrases), size, np.int32)), pa.array(n.astype(np.int64))))
 
-        for lang, words, names in _by_lang(texts["lang"].to_pylist(), texts["text"].to_pylist()):
+        for lang, words, names in _by_lang(langs, texts):
+            slots = _slots(lang, words, names)
+            joined = (slots >= 0) & (frequent.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
             names = [x.decode("utf-8", "replace") for x in names]
             each = np.bincount(words, minlength=len(names))[1:]
             add(lang, 0, [None], each.sum(keepdims=True))
             add(lang, 1, names[1:], each)
-            pairs = _pairs(lang, words, names=[x.encode() for x in names])
-            at = np.searchsorted(known, pairs)
-            joined = (pairs != 0) & (at < len(known)) & (known[np.minimum(at, max(len(known) - 1, 0))] == pairs if len(known) else False)
             starts, codes = np.arange(len(words)), words.astype(np.int64)
             for size in range(2, most + 1):
                 # A longer phrase is a shorter one and a word, all of them numbered anew each time.
@@ -138,10 +128,9 @@ def _count_phrases(most: int):
                     break
                 _, first, codes, n = np.unique(codes * len(names) + words[starts + size - 1], return_index=True, return_inverse=True, return_counts=True)
                 add(lang, size, [" ".join(names[w] for w in words[s:s + size]) for s in starts[first]], n)
-        columns = [pa.concat_arrays(c) for c in zip(*out, strict=True)] if out else [pa.array([], t) for t in (pa.string(), pa.string(), pa.int32(), pa.int64())]
-        return pa.table(columns, names=["lang", "phrase", "size", "n"])
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*out, strict=True)], names=["lang", "phrase", "size", "n"])
 
-    return count
+    return lambda batches: (count(*block) for block in _blocks(batches))
 
 
 def _meet_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,20 +181,26 @@ def _stream(counts: DataFrame, backwards: bool) -> DataFrame:
             .mapInArrow(_meet_parts, "lang string, phrase string, parts array<long>, extended long"))
 
 
+def _frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for each slot, set where its pairs of words occur ``least`` times or more in all."""
+    pairs = texts.mapInArrow(_count_pairs, "slot long, n long").repartition(spread(texts), "slot")
+    number = F.col("slot") + 1  # Spark numbers bitmaps and their bits from 1.
+    found = (pairs.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .groupBy(F.bitmap_bucket_number(number).alias("bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")))
+    bits = np.zeros(((1 << SLOT_BITS) // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for bitmap, each in found.collect():
+        bits[bitmap - 1] = np.frombuffer(each, np.uint8)
+    return bits.ravel()
+
+
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
     """lang, phrase, size (in words) and n of all words and phrases that occur ``least`` times or more.
 
     Rows of size 0, with a null phrase, hold the number of all words of each language.
     """
-    texts = documents.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    blocks = stored(texts.mapInArrow(_in_blocks, "block long, lang string, text binary"), "blocks")
-    # Both uses need the same two columns, so that Spark shuffles the pairs once.
-    pairs = blocks.mapInArrow(_count_pairs, "pair long, seen long").repartition(spread(documents), "pair")
-    n = F.sum(F.col("seen").bitwiseAND((1 << COUNT_BITS) - 1))
-    frequent = pairs.groupBy("pair").agg(n.alias("n")).where(F.col("n") >= least).select("pair")
-    known = pairs.join(frequent.hint("shuffle_hash"), "pair").select("pair", F.shiftright("seen", COUNT_BITS).alias("block"))
-    counted = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _count_phrases(longest), "lang string, phrase string, size int, n long")
+    texts = stored(documents.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.col("text").cast("binary").alias("text")), "texts")
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_slots(texts, least))
+    counted = texts.mapInArrow(_count_phrases(longest, frequent), "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
